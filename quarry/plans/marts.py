@@ -305,9 +305,9 @@ SELECT strftime(o.o_orderdate, '%Y-%m') AS O_MONTH,
        sum(o.o_totalprice) AS sum_order_price,
        min(o.o_totalprice) AS min_order_price,
        max(o.o_totalprice) AS max_order_price,
-       CAST(count_if(o.o_orderstatus = 'F') AS BIGINT) AS f_order_status,
-       CAST(count_if(o.o_orderstatus = 'O') AS BIGINT) AS o_order_status,
-       CAST(count_if(o.o_orderstatus = 'P') AS BIGINT) AS p_order_status
+       count(*) FILTER (WHERE o.o_orderstatus = 'F') AS f_order_status,
+       count(*) FILTER (WHERE o.o_orderstatus = 'O') AS o_order_status,
+       count(*) FILTER (WHERE o.o_orderstatus = 'P') AS p_order_status
 FROM orders o
 LEFT JOIN customer c ON o.o_custkey = c.c_custkey
 LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey

@@ -26,7 +26,7 @@ def round_like_python(x: Column, places: int = 2) -> Column:
     with a fixed pattern applies the same rule to the same binary value.
     """
     pattern = "0." + "0" * places if places > 0 else "0"
-    return F.try_cast(F.call_function("format_number", x, F.lit(pattern)), "double")
+    return F.call_function("format_number", x, F.lit(pattern)).try_cast("double")
 
 
 def decode(code: Column, mapping: Mapping[str, str]) -> Column:

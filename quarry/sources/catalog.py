@@ -39,15 +39,19 @@ def create_table_at(
     spark: SparkSession,
     name: str,
     schema: T.StructType | str,
-    location: str,
+    location: str | None,
     if_not_exists: bool = False,
     fmt: str = "parquet",
 ) -> None:
-    """Register a typed table over a folder, leaving the data where it is."""
+    """Register a typed table over a folder, leaving the data where it is.
+
+    Without a location the table is managed, under the warehouse folder.
+    """
     clause = "IF NOT EXISTS " if if_not_exists else ""
+    where = f" LOCATION '{location}'" if location else ""
     spark.sql(
         f"CREATE TABLE {clause}{quote_name(name)} ({ddl_columns(as_schema(schema))}) "
-        f"USING {fmt} LOCATION '{location}'"
+        f"USING {fmt}{where}"
     )
 
 

@@ -3,6 +3,9 @@
 from quarry.functions.aggregates import count_each, count_where, safe_corr
 from quarry.functions.scalars import days_between, decode, flag, month_label, round_like_python
 from quarry.functions.text import (
+    DECIMAL_FIELD,
+    INTEGER_FIELD,
+    TEXT_FIELD,
     field,
     parse_date,
     parse_decimal,
@@ -14,6 +17,9 @@ from quarry.functions.text import (
 )
 
 __all__ = [
+    "DECIMAL_FIELD",
+    "INTEGER_FIELD",
+    "TEXT_FIELD",
     "count_each",
     "count_where",
     "days_between",

@@ -12,17 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.trips import trip_message_value, validate_trip_lines
+from quarry.plans.trips import trip_message_value, typed_accepted_lines
 from quarry.sources import read_table_stream
 from quarry.streaming.sinks import run_to_end, with_trigger
 
 
 def accepted_messages(lines: DataFrame) -> DataFrame:
     """``(file_name, line_number, value)`` for each accepted line."""
-    return (
-        validate_trip_lines(lines)
-        .where("accepted")
-        .select("file_name", "line_number", trip_message_value().alias("value"))
+    return typed_accepted_lines(lines).select(
+        "file_name", "line_number", trip_message_value().alias("value")
     )
 
 

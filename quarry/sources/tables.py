@@ -56,17 +56,20 @@ def read_csv_typed(
     schema: T.StructType | str,
     header: bool = True,
     sep: str = ",",
+    **options: str,
 ) -> DataFrame:
     """Read delimited files with a fixed schema, skipping each file's header.
 
     No schema inference: the declared types are applied on read, and values
-    that do not parse become NULL (permissive mode).
+    that do not parse become NULL (permissive mode). Extra reader options
+    (date-time formats, quoting, white space) pass through.
     """
     return (
         spark.read.schema(schema)
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("mode", "PERMISSIVE")
+        .options(**options)
         .csv(path)
     )
 

@@ -25,6 +25,7 @@ top-k with no global sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,15 +303,20 @@ def export_flight_reports(
     flights = spark.read.parquet(flights_path)
     airlines = spark.read.parquet(airlines_path)
     airports = spark.read.parquet(airports_path)
-    rows = []
-    for number in reports:
-        if number not in EXPORT_REPORTS:
-            raise ValueError(f"unknown report {number}; choose from {sorted(EXPORT_REPORTS)}")
+    unknown = [n for n in reports if n not in EXPORT_REPORTS]
+    if unknown:
+        raise ValueError(f"unknown reports {unknown}; choose from {sorted(EXPORT_REPORTS)}")
+
+    def run(number: int) -> tuple[int, int, int]:
         name, build = EXPORT_REPORTS[number]
         path = f"{result_path.rstrip('/')}/{name}"
         write_parquet(build(flights, airlines, airports), path, mode="overwrite")
         written = spark.read.parquet(path)
-        rows.append((int(number), written.count(), len(written.columns)))
+        return int(number), written.count(), len(written.columns)
+
+    # Reports are independent jobs; running them together keeps the cluster busy.
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        rows = list(pool.map(run, reports))
     return spark.createDataFrame(rows, "report int, row_count bigint, column_count int")
 
 

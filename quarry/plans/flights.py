@@ -390,7 +390,7 @@ def flight_reports_export_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# DuckDB SQL over the tables as views.
 
 TOP_AIRCRAFT_SQL = """
 SELECT tail_number AS TAIL_NUMBER, count(flight_number) AS count

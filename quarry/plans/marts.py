@@ -293,7 +293,7 @@ def suppliers_report_median_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what the marts above return, over tables
+# DuckDB SQL stating what the marts above return, over tables
 # registered as views under their own names. Used by the tests.
 
 ORDERS_REPORT_SQL = """

@@ -1,4 +1,4 @@
-"""Flight reports against reference SQL, brute-force checks and edge cases."""
+"""Flight reports against DuckDB SQL, brute-force checks and edge cases."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ from tests.helpers import assert_matches_sql, duck_rows
         (fl.airport_traffic_job, fl.AIRPORT_TRAFFIC_SQL, True),
     ],
 )
-def test_report_matches_reference_sql(spark, sf001, job, sql, ordered):
+def test_report_matches_duckdb_sql(spark, sf001, job, sql, ordered):
     assert_matches_sql(job(spark, sf001), sf001, sql, ordered=ordered)
 
 

@@ -1,4 +1,4 @@
-"""Warehouse marts against reference SQL and hand-built edge cases."""
+"""Warehouse marts against DuckDB SQL and hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ from tests.helpers import assert_matches_sql
         (marts.suppliers_report_median_job, marts.SUPPLIERS_REPORT_MEDIAN_SQL),
     ],
 )
-def test_mart_matches_reference_sql(spark, sf001, job, sql):
+def test_mart_matches_duckdb_sql(spark, sf001, job, sql):
     assert_matches_sql(job(spark, sf001), sf001, sql)
 
 

@@ -6,6 +6,7 @@ convenience for scripts and tests that need to make one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,13 +49,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from the running context (``setCheckpointDir``) or from the
     ``spark.checkpoint.dir`` setting. Jobs that write intermediate or output
     folders without an explicit path put them under it, so that every
-    executor sees them and they survive the loss of any one machine.
+    executor sees them and they survive the loss of any one machine. A
+    local-mode session with no setting gets a fresh temporary folder, since
+    there its one machine is the whole cluster; a cluster must name a shared
+    folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="quarry-checkpoints-")
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir().rstrip("/")

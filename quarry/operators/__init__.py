@@ -1,6 +1,6 @@
 """Reusable relational operators."""
 
-from quarry.operators.quantiles import attach_median, grouped_median
+from quarry.operators.quantiles import attach_median, attach_medians, grouped_median
 from quarry.operators.relational import (
     BROADCAST_MAX_ROWS,
     bounded_broadcast,
@@ -17,6 +17,7 @@ from quarry.operators.relational import (
 __all__ = [
     "BROADCAST_MAX_ROWS",
     "attach_median",
+    "attach_medians",
     "bounded_broadcast",
     "case_flags",
     "filter_present",

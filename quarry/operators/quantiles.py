@@ -59,25 +59,60 @@ def grouped_median(
     )
 
 
-def attach_median(
+def attach_medians(
     stats: DataFrame,
     rows: DataFrame,
     keys: Sequence[str],
-    value: Column | str,
-    column: str,
+    columns: dict[str, Column | str],
 ) -> DataFrame:
-    """Replace ``column`` of a per-group result with the exact median of
-    ``value`` over ``rows``, keeping the column position.
+    """Replace columns of a per-group result with exact medians over ``rows``.
 
-    Group keys may be NULL, so the join is NULL-safe.
+    ``columns`` maps each column of ``stats`` to replace to the value whose
+    median it receives; column positions are kept. Several measures share one
+    pass: rows are stacked as (measure, value) pairs and the measure becomes
+    part of the group. Group keys may be NULL, so the join is NULL-safe.
     """
-    med = grouped_median(rows, keys, value, "__median")
-    med = med.select(*[F.col(k).alias(f"__k_{k}") for k in keys], "__median")
+    names = list(columns)
+    stacked = rows.select(
+        *keys,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("__m"),
+                        (F.col(v) if isinstance(v, str) else v).cast("double").alias("__x"),
+                    )
+                    for i, v in enumerate(columns.values())
+                ]
+            )
+        ),
+    )
+    med = grouped_median(stacked, [*keys, "__m"], "__x", "__median")
+    renamed = [F.col(k).alias(f"__k_{k}") for k in keys]
+    if len(names) == 1:
+        wide = med.select(*renamed, F.col("__median").alias("__med_0"))
+    else:
+        wide = med.groupBy(*renamed).agg(
+            *[
+                F.max(F.when(F.col("__m") == i, F.col("__median"))).alias(f"__med_{i}")
+                for i in range(len(names))
+            ]
+        )
     cond = None
     for k in keys:
-        c = stats[k].eqNullSafe(med[f"__k_{k}"])
+        c = stats[k].eqNullSafe(wide[f"__k_{k}"])
         cond = c if cond is None else cond & c
-    joined = stats.join(med, cond, "left")
-    return joined.select(
-        *[F.col("__median").alias(column) if c == column else stats[c] for c in stats.columns]
-    )
+    joined = stats.join(wide, cond, "left")
+    replaced = {name: F.col(f"__med_{i}").alias(name) for i, name in enumerate(names)}
+    return joined.select(*[replaced.get(c, stats[c]) for c in stats.columns])
+
+
+def attach_median(
+    stats: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column | str,
+    column: str,
+) -> DataFrame:
+    """Replace one column of a per-group result with an exact median."""
+    return attach_medians(stats, rows, keys, {column: value})

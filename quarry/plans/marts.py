@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import count_each, days_between, month_label
-from quarry.operators import attach_median, bounded_broadcast
+from quarry.operators import attach_median, attach_medians, bounded_broadcast
 from quarry.sources import read_table
 
 # Declared column lists and types of the published marts.
@@ -239,8 +239,12 @@ def parts_report(
         F.max("ps_supplycost").alias("max_supplycost"),
     )
     if median_prices:
-        stats = attach_median(stats, offers, keys, "p_retailprice", "mean_retailprice")
-        stats = attach_median(stats, offers, keys, "ps_supplycost", "mean_supplycost")
+        stats = attach_medians(
+            stats,
+            offers,
+            keys,
+            {"mean_retailprice": "p_retailprice", "mean_supplycost": "ps_supplycost"},
+        )
     return stats.orderBy(
         F.asc_nulls_first("N_NAME"), F.asc_nulls_first("P_TYPE"), F.asc_nulls_first("P_CONTAINER")
     )

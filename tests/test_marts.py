@@ -96,3 +96,27 @@ def test_parts_grain_is_part_supplier_pair(spark):
     (row,) = marts.parts_report(part, partsupp, supplier, nation).collect()
     assert row.parts_count == 2 and row.size == 10
     assert row.avg_supplycost == pytest.approx(2.0)
+
+
+def test_grouped_median_matches_brute_force(spark):
+    import random
+    import statistics
+
+    from quarry.operators import grouped_median
+
+    rnd = random.Random(7)
+    rows = []
+    for g in ["a", "b", "c", None]:
+        for _ in range(rnd.randint(1, 40)):
+            rows.append((g, rnd.choice([None, float(rnd.randint(-5, 5)), rnd.random()])))
+    rows.append(("hot", 1.0))
+    rows += [("hot", 2.0)] * 500 + [("hot", 3.0)] * 499
+    rows.append(("empty", None))
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in grouped_median(df, ["g"], "v", "m").collect()}
+    for g in {r[0] for r in rows}:
+        values = [v for k, v in rows if k == g and v is not None]
+        if values:
+            assert got[g] == pytest.approx(statistics.median(values)), g
+        else:
+            assert g not in got

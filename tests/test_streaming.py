@@ -95,3 +95,41 @@ def test_ingest_stream_equals_batch_after_restart(spark, sf001, scratch):
     expected = trips.trip_ingest(lines).select("file_name", "line_number", "value")
     assert _rows(got) == _rows(expected)
     assert _rows(ingest.trip_ingest_stream_job(spark, sf001)) == _rows(expected)
+
+
+def test_changelog_edge_cases_across_batches(spark, scratch):
+    # Made-up topic messages for the test: malformed JSON, unknown codes,
+    # an impossible pickup date and a late message for an earlier day.
+    def msg(offset, payment, pickup):
+        body = {"vendor_id": 1, "payment_type": payment, "tpep_pickup_datetime": pickup}
+        return (0, offset, json.dumps(body))
+
+    first = [msg(1, 1, "2020-01-05 10:00:00"), msg(2, 1, "2020-01-05 11:00:00"),
+             msg(3, 0, "2020-01-05 10:00:00"), msg(4, 7, "2020-01-05 10:00:00"),
+             msg(5, None, "2020-01-05 10:00:00"), (0, 6, '{"payment_type": 2,'),
+             msg(7, 2, "2020-02-30 10:00:00")]
+    second = [msg(8, 1, "2020-01-06 09:00:00"), msg(9, 1, "2020-01-05 23:59:59")]
+    schema = "partition int, offset long, value string"
+    src = f"{scratch}/topic"
+    for i, batch in enumerate((first, second)):
+        spark.createDataFrame(batch, schema).withColumn("value", F.col("value").cast("binary")).coalesce(
+            1
+        ).write.parquet(f"{src}/{i}")
+
+    stream = spark.readStream.schema("partition int, offset long, value binary").option(
+        "maxFilesPerTrigger", "1"
+    ).parquet(f"{src}/*/*.parquet")
+    counts = payments.daily_payment_counts(topics.decode_trip_messages(stream), payments.payment_dimension(spark))
+    run_to_end(payments.start_changelog(counts, f"{scratch}/ck", f"{scratch}/out", trigger="available-now"))
+    log = payments.read_changelog(spark, f"{scratch}/out").collect()
+    by_batch = {}
+    for r in log:
+        by_batch.setdefault(r.batch_id, []).append(json.loads(r.value))
+    assert sorted(by_batch) == [0, 1]
+    b0 = sorted(by_batch[0], key=lambda m: (m["name"], m.get("dt", "")))
+    assert b0 == [{"name": "Cash", "cnt": 1}, {"name": "Credit card", "cnt": 2, "dt": "2020-01-05"}]
+    b1 = sorted(by_batch[1], key=lambda m: m["dt"])
+    assert b1 == [
+        {"name": "Credit card", "cnt": 3, "dt": "2020-01-05"},
+        {"name": "Credit card", "cnt": 1, "dt": "2020-01-06"},
+    ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import trips
@@ -133,3 +134,49 @@ def test_changelog_edge_cases_across_batches(spark, scratch):
         {"name": "Credit card", "cnt": 3, "dt": "2020-01-05"},
         {"name": "Credit card", "cnt": 1, "dt": "2020-01-06"},
     ]
+
+
+def _python_decode(value: bytes, types: dict) -> dict:
+    """The decode rules written directly in Python, as a brute-force check."""
+    import datetime as dt
+
+    try:
+        obj = json.loads(value.decode("utf-8"))
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return {k: None for k in types}
+    out = {}
+    for k, t in types.items():
+        v = obj.get(k)
+        if v is None or isinstance(v, bool):
+            out[k] = None
+        elif t == "string":
+            out[k] = v if isinstance(v, str) else json.dumps(v)
+        elif t == "int":
+            out[k] = v if isinstance(v, int) and -(2**31) <= v < 2**31 else None
+        elif t == "double":
+            out[k] = float(v) if isinstance(v, (int, float)) else None
+        else:
+            try:
+                out[k] = dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S") if isinstance(v, str) else None
+            except ValueError:
+                out[k] = None
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_decode_matches_python_rules(spark, data_root, folder):
+    import os
+
+    root = os.path.join(data_root, folder)
+    if not os.path.isdir(root):
+        pytest.skip("folder absent")
+    types = dict(p.strip().split(" ") for p in topics.TRIP_MESSAGE_SCHEMA.split(","))
+    raw = {(r.partition, r.offset): r.value for r in read_table(spark, root, "trip_messages").collect()}
+    got = topics.trip_message_decode_job(spark, root).collect()
+    assert len(got) == len(raw)
+    for r in got:
+        expected = _python_decode(raw[(r.partition, r.offset)], types)
+        actual = {k: r[k] for k in types}
+        assert actual == expected

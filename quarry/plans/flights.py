@@ -277,6 +277,34 @@ def distinct_aircraft_approx(flights: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+# Minutes of arrival delay attributed to each cause (recorded only when the
+# arrival was at least 15 minutes late).
+CAUSE_DELAY_COLUMNS = [
+    "air_system_delay",
+    "security_delay",
+    "airline_delay",
+    "late_aircraft_delay",
+    "weather_delay",
+]
+
+
+def delay_cause_minutes(flights: DataFrame) -> DataFrame:
+    """Per airline code: flights, flights with any cause recorded, and total
+    minutes per delay cause (NULL when the cause was never recorded)."""
+    any_cause = None
+    for c in CAUSE_DELAY_COLUMNS:
+        any_cause = F.col(c).isNotNull() if any_cause is None else any_cause | F.col(c).isNotNull()
+    return (
+        flights.groupBy("airline")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            count_where(any_cause).alias("delayed_flights"),
+            *[F.sum(c).cast("bigint").alias(f"{c}_minutes") for c in CAUSE_DELAY_COLUMNS],
+        )
+        .orderBy("airline")
+    )
+
+
 # The command-line export: report number -> (folder name, builder).
 EXPORT_REPORTS = {
     1: ("top_aircraft", lambda f, al, ap: top_aircraft(f)),
@@ -377,6 +405,10 @@ def distinct_aircraft_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return distinct_aircraft_approx(_flights(spark, root))
 
 
+def delay_cause_minutes_job(spark: SparkSession, root: str) -> DataFrame:
+    return delay_cause_minutes(_flights(spark, root))
+
+
 def flight_reports_export_job(spark: SparkSession, root: str) -> DataFrame:
     from quarry.session import work_dir
     from quarry.sources import table_path
@@ -492,3 +524,16 @@ SELECT p.iata_code, ap.airport AS airport_name, ap.country, p.departures, p.arri
 FROM per_code p LEFT JOIN airports ap ON p.iata_code = ap.iata_code
 ORDER BY p.departures + p.arrivals DESC, p.iata_code
 """
+
+DELAY_CAUSE_MINUTES_SQL = """
+SELECT airline, count(*) AS flights,
+       count(*) FILTER (WHERE air_system_delay IS NOT NULL OR security_delay IS NOT NULL
+                         OR airline_delay IS NOT NULL OR late_aircraft_delay IS NOT NULL
+                         OR weather_delay IS NOT NULL) AS delayed_flights,
+       CAST(sum(air_system_delay) AS BIGINT) AS air_system_delay_minutes,
+       CAST(sum(security_delay) AS BIGINT) AS security_delay_minutes,
+       CAST(sum(airline_delay) AS BIGINT) AS airline_delay_minutes,
+       CAST(sum(late_aircraft_delay) AS BIGINT) AS late_aircraft_delay_minutes,
+       CAST(sum(weather_delay) AS BIGINT) AS weather_delay_minutes
+FROM flights GROUP BY 1 ORDER BY 1
+"""

@@ -22,6 +22,7 @@ from tests.helpers import assert_matches_sql, duck_rows
         (fl.airline_monthly_reliability_job, fl.AIRLINE_MONTHLY_RELIABILITY_SQL, True),
         (fl.airport_cancellation_causes_job, fl.AIRPORT_CANCELLATION_CAUSES_SQL, True),
         (fl.airport_traffic_job, fl.AIRPORT_TRAFFIC_SQL, True),
+        (fl.delay_cause_minutes_job, fl.DELAY_CAUSE_MINUTES_SQL, True),
     ],
 )
 def test_report_matches_duckdb_sql(spark, sf001, job, sql, ordered):

@@ -180,3 +180,27 @@ def test_decode_matches_python_rules(spark, data_root, folder):
         expected = _python_decode(raw[(r.partition, r.offset)], types)
         actual = {k: r[k] for k in types}
         assert actual == expected
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (topics.message_arrival_lag_job, topics.MESSAGE_ARRIVAL_LAG_SQL),
+        (topics.repeated_messages_job, topics.REPEATED_MESSAGES_SQL),
+    ],
+)
+def test_topic_reports_match_duckdb(spark, sf001, job, sql):
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(job(spark, sf001), sf001, sql, ordered=True)
+
+
+def test_repeats_count_later_copies_anywhere_on_the_topic(spark):
+    import datetime as dt
+
+    t = dt.datetime(2020, 1, 1)
+    # Made-up messages: one value sent three times over two partitions.
+    rows = [(0, 0, t, b"a"), (1, 0, t + dt.timedelta(seconds=1), b"a"), (0, 1, t + dt.timedelta(seconds=2), b"a"),
+            (1, 1, t, b"b")]
+    df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    assert [tuple(r) for r in topics.repeated_messages(df).collect()] == [(0, 2, 1), (1, 2, 1)]

@@ -26,8 +26,10 @@ def as_schema(schema: T.StructType | str) -> T.StructType:
     return T._parse_datatype_string(schema)
 
 
-def create_database(spark: SparkSession, database: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    """Create a database if absent, optionally with its own folder."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:

@@ -53,6 +53,7 @@ def test_top_aircraft_counts_flight_numbers_not_rows(spark):
 
 
 def test_correlation_is_null_not_error(spark):
+    # Made-up delays for the test.
     df = spark.createDataFrame(
         [("A", 1500, 1), ("A", 1200, 1), ("B", 2000, 3), ("C", 1100, 2), ("C", 1300, 5)],
         "origin_airport string, departure_delay int, day_of_week int",
@@ -63,6 +64,7 @@ def test_correlation_is_null_not_error(spark):
 
 
 def test_reliability_flags(spark):
+    # Made-up flights and airlines for the test, with NULL flags.
     flights = spark.createDataFrame(
         [("AA", 1, 1, "A"), ("AA", None, None, None), ("AA", 0, 0, "B"), ("ZZ", 0, 1, None)],
         "airline string, cancelled int, diverted int, cancellation_reason string",
@@ -78,6 +80,7 @@ def test_reliability_flags(spark):
 
 
 def test_dashboard_drops_unknown_airports_keeps_unknown_airlines(spark):
+    # Made-up flights, airlines and airports for the test.
     flights = spark.createDataFrame(
         [("AA", "N1", "X", "Y"), ("XQ9", "N2", "X", "X"), ("AA", "N3", "X", "12345")],
         "airline string, tail_number string, origin_airport string, destination_airport string",

@@ -30,6 +30,7 @@ def test_orders_report_sorted_nulls_first(spark, sf001):
 
 
 def test_orders_report_keeps_unmatched_orders(spark):
+    # Made-up orders, customers and nations for the test.
     orders = spark.createDataFrame(
         [(1, 10, "F", 5.0, "2020-01-02", "1-URGENT"), (2, 99, "O", 7.0, "2020-01-03", "1-URGENT"),
          (3, 10, "P", None, None, "2-HIGH")],
@@ -46,6 +47,7 @@ def test_orders_report_keeps_unmatched_orders(spark):
 
 
 def test_lineitem_counts_and_medians(spark):
+    # Made-up order lines for the test, including NULL fields.
     li = spark.createDataFrame(
         [(1, None, 1.0, 0.01, 0.1, "A", "2020-01-01", "2020-01-03"),
          (1, 2, 2.0, 0.02, 0.1, "R", "2020-01-01", "2020-01-02"),
@@ -69,6 +71,7 @@ def test_lineitem_counts_and_medians(spark):
 
 
 def test_suppliers_counted_by_name(spark):
+    # Made-up suppliers for the test: two keys share one name.
     supplier = spark.createDataFrame(
         [(1, "Supplier A", 0, 1.0), (2, "Supplier A", 0, 2.0), (3, "Supplier B", 0, 9.0),
          (4, "Supplier C", 7, 3.0)],
@@ -84,6 +87,7 @@ def test_suppliers_counted_by_name(spark):
 
 
 def test_parts_grain_is_part_supplier_pair(spark):
+    # Made-up parts and offers for the test.
     part = spark.createDataFrame(
         [(1, "T", "SM BOX", 5, 10.0), (2, "T", "SM BOX", 7, 20.0)],
         "p_partkey long, p_type string, p_container string, p_size int, p_retailprice double",

@@ -36,6 +36,7 @@ def test_credit_features_follow_train_frequencies(spark, sf001):
 
 
 def test_unseen_category_gets_next_number(spark):
+    # Made-up drivers for the test; "zz" appears only among test rows.
     df = spark.createDataFrame(
         [(1, "b", 1), (2, "a", 0), (3, "b", 1), (5, "zz", 0), (10, "a", 1)],
         "driver_id long, car_class string, has_car_accident int",

@@ -12,7 +12,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.sources import read_table_stream
 from quarry.streaming.sinks import batch_folder_writer, run_to_end, with_trigger
-from quarry.streaming.topics import DECODED_COLUMNS, TRIP_MESSAGE_SCHEMA, decode_trip_messages
+from quarry.streaming.topics import (
+    DECODED_COLUMNS,
+    TRIP_MESSAGE_DECODE_SQL,
+    TRIP_MESSAGE_SCHEMA,
+    decode_trip_messages,
+)
 
 ARCHIVE_SCHEMA = f"partition int, offset bigint, {TRIP_MESSAGE_SCHEMA}"
 
@@ -47,3 +52,7 @@ def trip_stream_archive_job(spark: SparkSession, root: str) -> DataFrame:
     decoded = decode_trip_messages(read_table_stream(spark, root, "trip_messages"))
     run_to_end(start_archive(decoded, f"{base}/archive", f"{base}/checkpoint", "available-now"))
     return read_archive(spark, f"{base}/archive")
+
+
+# DuckDB SQL stating the final result: every message decoded once.
+TRIP_STREAM_ARCHIVE_SQL = TRIP_MESSAGE_DECODE_SQL

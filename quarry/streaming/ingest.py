@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.trips import trip_message_value, typed_accepted_lines
+from quarry.plans.trips import TRIP_INGEST_SQL, trip_message_value, typed_accepted_lines
 from quarry.sources import read_table_stream
 from quarry.streaming.sinks import run_to_end, with_trigger
 
@@ -59,3 +59,7 @@ def trip_ingest_stream_job(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return spark.read.parquet(f"{base}/messages")
+
+
+# DuckDB SQL stating the final result: batch ingest's messages.
+TRIP_INGEST_STREAM_SQL = f"SELECT file_name, line_number, value FROM ({TRIP_INGEST_SQL})"

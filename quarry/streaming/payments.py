@@ -122,3 +122,22 @@ def daily_payment_counts_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same counts computed as one batch query, for comparison."""
     decoded = decode_trip_messages(read_table(spark, root, "trip_messages"))
     return daily_payment_counts(decoded, payment_dimension(spark))
+
+
+# DuckDB SQL stating the final counts, over the tables as views.
+
+DAILY_PAYMENT_COUNTS_SQL = """
+WITH decoded AS (
+  SELECT CASE WHEN json_type(j, '$.payment_type') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.payment_type') AS INTEGER) END AS payment_type,
+         CAST(CASE WHEN json_type(j, '$.tpep_pickup_datetime') = 'VARCHAR'
+                   THEN try_strptime(json_extract_string(j, '$.tpep_pickup_datetime'),
+                                     '%Y-%m-%d %H:%M:%S') END AS DATE) AS dt
+  FROM (SELECT try_cast(decode(value) AS JSON) AS j FROM trip_messages)
+), payments(id, name) AS (
+  VALUES (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'), (5, 'Unknown'), (6, 'Voided trip')
+)
+SELECT p.name, count(*) AS cnt, d.dt
+FROM decoded d JOIN payments p ON d.payment_type = p.id
+GROUP BY p.name, d.dt
+"""

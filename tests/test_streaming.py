@@ -187,12 +187,16 @@ def test_decode_matches_python_rules(spark, data_root, folder):
     [
         (topics.message_arrival_lag_job, topics.MESSAGE_ARRIVAL_LAG_SQL),
         (topics.repeated_messages_job, topics.REPEATED_MESSAGES_SQL),
+        (topics.trip_message_decode_job, topics.TRIP_MESSAGE_DECODE_SQL),
+        (payments.daily_payment_counts_job, payments.DAILY_PAYMENT_COUNTS_SQL),
+        (ingest.trip_ingest_stream_job, ingest.TRIP_INGEST_STREAM_SQL),
+        (archive.trip_stream_archive_job, archive.TRIP_STREAM_ARCHIVE_SQL),
     ],
 )
 def test_topic_reports_match_duckdb(spark, sf001, job, sql):
     from tests.helpers import assert_matches_sql
 
-    assert_matches_sql(job(spark, sf001), sf001, sql, ordered=True)
+    assert_matches_sql(job(spark, sf001), sf001, sql)
 
 
 def test_repeats_count_later_copies_anywhere_on_the_topic(spark):

@@ -601,3 +601,74 @@ def holdout_split_job(spark: SparkSession, root: str) -> DataFrame:
         _split_counts(read_table(spark, root, "patients"), "patients", "patient_id", 4, None),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+# DuckDB SQL stating the deterministic preparation results, over the tables
+# as views.
+
+
+def _feature_table_sql(
+    table: str, id_col: str, features: list[str], categorical: list[str], label: str,
+    booleans: tuple[str, ...] = (), modulus: int = 5,
+) -> str:
+    train = f"{id_col} % {modulus} <> 0"
+    ctes = []
+    joins = []
+    items = []
+    for c in categorical:
+        ctes.append(
+            f"idx_{c} AS (SELECT {c} AS v, row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS i "
+            f"FROM {table} WHERE {train} GROUP BY {c})"
+        )
+        joins.append(f"LEFT JOIN idx_{c} ON t.{c} = idx_{c}.v")
+    for f in features:
+        if f in categorical:
+            items.append(f"CAST(coalesce(idx_{f}.i, (SELECT count(*) FROM idx_{f})) AS DOUBLE)")
+        elif f in booleans:
+            items.append(f"CAST(CAST(t.{f} AS INTEGER) AS DOUBLE)")
+        else:
+            items.append(f"CAST(t.{f} AS DOUBLE)")
+    return f"""
+WITH {", ".join(ctes)}
+SELECT t.{id_col},
+       CASE WHEN t.{id_col} % {modulus} = 0 THEN 'test' ELSE 'train' END AS split,
+       [{", ".join(items)}] AS features,
+       CAST(t.{label} AS DOUBLE) AS label
+FROM {table} t {" ".join(joins)}
+"""
+
+
+CREDIT_FEATURE_TABLE_SQL = _feature_table_sql(
+    "borrowers", "client_id", CREDIT_FEATURES, ["sex"], CREDIT_LABEL, booleans=("married",)
+)
+SESSION_FEATURE_TABLE_SQL = _feature_table_sql(
+    "web_sessions", "session_id", SESSION_FEATURES, ["user_type", "platform"], SESSION_LABEL
+)
+DRIVER_FEATURE_TABLE_SQL = _feature_table_sql(
+    "drivers", "driver_id", DRIVER_FEATURES, ["sex", "car_class"], DRIVER_LABEL
+)
+
+CATEGORY_INDEX_SQL = """
+SELECT car_class, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, car_class) - 1 AS DOUBLE) AS category_index
+FROM drivers WHERE driver_id % 5 <> 0
+GROUP BY car_class ORDER BY category_index
+"""
+
+HOLDOUT_SPLIT_SQL = """
+SELECT 'borrowers' AS table_name, CASE WHEN client_id % 5 = 0 THEN 'test' ELSE 'train' END AS split,
+       count(*) AS rows, count(*) FILTER (WHERE is_credit_closed = 1) AS positives
+FROM borrowers GROUP BY 2
+UNION ALL
+SELECT 'web_sessions', CASE WHEN session_id % 5 = 0 THEN 'test' ELSE 'train' END,
+       count(*), count(*) FILTER (WHERE is_bot = 1)
+FROM web_sessions GROUP BY 2
+UNION ALL
+SELECT 'drivers', CASE WHEN driver_id % 5 = 0 THEN 'test' ELSE 'train' END,
+       count(*), count(*) FILTER (WHERE has_car_accident = 1)
+FROM drivers GROUP BY 2
+UNION ALL
+SELECT 'patients', CASE WHEN patient_id % 4 = 0 THEN 'test' ELSE 'train' END,
+       count(*), CAST(NULL AS BIGINT)
+FROM patients GROUP BY 2
+"""

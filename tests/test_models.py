@@ -165,3 +165,19 @@ def test_credit_scoring_full_grid(spark, sf001):
     assert sorted(tuple(r) for r in again.predictions.collect()) == sorted(
         tuple(r) for r in result.predictions.collect()
     )
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        (m.holdout_split_job, m.HOLDOUT_SPLIT_SQL),
+        (m.category_index_job, m.CATEGORY_INDEX_SQL),
+        (m.credit_feature_table_job, m.CREDIT_FEATURE_TABLE_SQL),
+        (m.session_feature_table_job, m.SESSION_FEATURE_TABLE_SQL),
+        (m.driver_feature_table_job, m.DRIVER_FEATURE_TABLE_SQL),
+    ],
+)
+def test_preparation_matches_duckdb(spark, sf001, job, sql):
+    from tests.helpers import assert_matches_sql
+
+    assert_matches_sql(job(spark, sf001), sf001, sql)

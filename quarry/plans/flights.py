@@ -537,3 +537,11 @@ SELECT airline, count(*) AS flights,
        CAST(sum(weather_delay) AS BIGINT) AS weather_delay_minutes
 FROM flights GROUP BY 1 ORDER BY 1
 """
+
+FLIGHT_REPORTS_EXPORT_SQL = f"""
+SELECT 1 AS report, (SELECT count(*) FROM ({TOP_AIRCRAFT_SQL})) AS row_count, 2 AS column_count
+UNION ALL SELECT 2, (SELECT count(*) FROM ({TOP_ROUTES_SQL})), 4
+UNION ALL SELECT 3, (SELECT count(*) FROM ({AIRPORT_DELAYS_SQL})), 5
+UNION ALL SELECT 4, (SELECT count(*) FROM ({FLIGHT_DASHBOARD_SQL})), 10
+UNION ALL SELECT 5, (SELECT count(*) FROM ({AIRLINE_RELIABILITY_SQL})), 10
+"""

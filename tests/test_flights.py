@@ -23,6 +23,7 @@ from tests.helpers import assert_matches_sql, duck_rows
         (fl.airport_cancellation_causes_job, fl.AIRPORT_CANCELLATION_CAUSES_SQL, True),
         (fl.airport_traffic_job, fl.AIRPORT_TRAFFIC_SQL, True),
         (fl.delay_cause_minutes_job, fl.DELAY_CAUSE_MINUTES_SQL, True),
+        (fl.flight_reports_export_job, fl.FLIGHT_REPORTS_EXPORT_SQL, False),
     ],
 )
 def test_report_matches_duckdb_sql(spark, sf001, job, sql, ordered):

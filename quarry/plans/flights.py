@@ -31,7 +31,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import count_each, count_where, safe_corr
-from quarry.operators import bounded_broadcast, join_two_roles, top_k
+from quarry.operators import (
+    bounded_broadcast,
+    filter_present,
+    join_dimensions,
+    join_two_roles,
+    project_rename,
+    top_k,
+)
 from quarry.sources import read_table, write_parquet
 
 CAUSE_CODES = ["A", "B", "C", "D"]
@@ -46,7 +53,7 @@ CAUSE_COLUMNS = [
 def top_aircraft(flights: DataFrame, k: int = 10) -> DataFrame:
     """Tail numbers with the most flights (count of non-NULL flight numbers)."""
     counts = (
-        flights.where(F.col("tail_number").isNotNull())
+        filter_present(flights, "tail_number")
         .groupBy(F.col("tail_number").alias("TAIL_NUMBER"))
         .agg(F.count("flight_number").alias("count"))
     )
@@ -98,17 +105,19 @@ def airport_delays(
     return stats.where(keep).orderBy(F.desc("max_delay"), F.asc("ORIGIN_AIRPORT"))
 
 
+def _airline_names(airlines: DataFrame) -> DataFrame:
+    return project_rename(airlines, {"iata_code": "__code", "airline": "AIRLINE_NAME"})
+
+
 def flight_dashboard(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
     """One row per flight with airline name and both airports' details.
 
     Unknown airlines keep a NULL name; flights whose origin or destination is
     not a known airport are dropped (inner joins).
     """
-    names = bounded_broadcast(
-        airlines.select(F.col("iata_code").alias("__code"), F.col("airline").alias("AIRLINE_NAME"))
-    )
+    names = _airline_names(airlines)
     f = flights.select("airline", "tail_number", "origin_airport", "destination_airport")
-    with_airline = f.join(names, f["airline"] == names["__code"], "left")
+    with_airline = join_dimensions(f, [(names, f["airline"] == names["__code"])], how="left")
     located = join_two_roles(
         with_airline,
         airports.select("iata_code", "country", "airport", "latitude", "longitude"),
@@ -145,10 +154,8 @@ def airline_reliability(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     neither flag equals 1 (NULL flags count as correct); causes are counted
     whatever the cancelled flag says.
     """
-    names = bounded_broadcast(
-        airlines.select(F.col("iata_code").alias("__code"), F.col("airline").alias("AIRLINE_NAME"))
-    )
-    joined = flights.join(names, flights["airline"] == names["__code"], "left")
+    names = _airline_names(airlines)
+    joined = join_dimensions(flights, [(names, flights["airline"] == names["__code"])], how="left")
     return (
         joined.groupBy("AIRLINE_NAME")
         .agg(

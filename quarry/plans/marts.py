@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import count_each, days_between, month_label
-from quarry.operators import attach_median, attach_medians, bounded_broadcast
+from quarry.operators import attach_median, attach_medians, bounded_broadcast, join_dimensions
 from quarry.sources import read_table
 
 # Declared column lists and types of the published marts.
@@ -99,9 +99,9 @@ def orders_report(orders: DataFrame, customer: DataFrame, nation: DataFrame) ->
     three with NULLs first. Every order is kept: orders whose customer or
     nation is unknown fall into a group with a NULL nation name.
     """
-    n = bounded_broadcast(nation.select("n_nationkey", "n_name"))
+    n = nation.select("n_nationkey", "n_name")
     cust = customer.select("c_custkey", "c_nationkey")
-    cust_nation = cust.join(n, cust["c_nationkey"] == n["n_nationkey"], "left").select(
+    cust_nation = join_dimensions(cust, [(n, cust["c_nationkey"] == n["n_nationkey"])]).select(
         "c_custkey", "n_name"
     )
     o = orders.select(

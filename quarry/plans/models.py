@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import count_where
+from quarry.operators import case_flags
 from quarry.sources import read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -90,7 +91,7 @@ PROGRESSION_L1_RATIO = 0.72
 
 def split_label(id_col: str, modulus: int) -> Column:
     """'test' when the id is divisible by ``modulus``, else 'train'."""
-    return F.when(F.col(id_col) % modulus == 0, F.lit("test")).otherwise(F.lit("train"))
+    return case_flags([(F.col(id_col) % modulus == 0, "test")], "train")
 
 
 def feature_stages(

@@ -54,11 +54,17 @@ def _tips(spark, args) -> None:
 
 
 def _payments(spark, args) -> None:
-    from quarry.streaming.payments import daily_payment_counts, payment_dimension, start_changelog
+    from quarry.streaming.payments import (
+        COUNTED_FIELDS,
+        daily_payment_counts,
+        payment_dimension,
+        start_changelog,
+    )
     from quarry.streaming.topics import decode_trip_messages, read_topic_stream
 
     messages = read_topic_stream(spark, args.source_topic, args.servers)
-    counts = daily_payment_counts(decode_trip_messages(messages), payment_dimension(spark))
+    decoded = decode_trip_messages(messages, COUNTED_FIELDS)
+    counts = daily_payment_counts(decoded, payment_dimension(spark))
     start_changelog(
         counts, args.checkpoint, servers=args.servers, topic=args.report_topic, trigger=args.trigger
     ).awaitTermination()

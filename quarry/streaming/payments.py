@@ -23,6 +23,9 @@ from quarry.streaming.topics import decode_trip_messages, utc_date
 
 CHANGELOG_SCHEMA = "name string, cnt bigint, dt date"
 
+# The only trip fields the counts read; decoding skips the rest.
+COUNTED_FIELDS = ["payment_type", "tpep_pickup_datetime"]
+
 
 def payment_dimension(spark: SparkSession) -> DataFrame:
     """The payment dictionary: ``(id, name)`` for codes 1 to 6."""
@@ -97,7 +100,9 @@ def _run_changelog(spark: SparkSession, root: str) -> str:
     from quarry.session import work_dir
 
     base = work_dir(spark, "payment-changelog")
-    decoded = decode_trip_messages(read_table_stream(spark, root, "trip_messages"))
+    decoded = decode_trip_messages(
+        read_table_stream(spark, root, "trip_messages"), COUNTED_FIELDS
+    )
     query = start_changelog(
         daily_payment_counts(decoded, payment_dimension(spark)),
         checkpoint=f"{base}/checkpoint",
@@ -120,7 +125,7 @@ def daily_payment_counts_job(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_payment_counts_batch(spark: SparkSession, root: str) -> DataFrame:
     """The same counts computed as one batch query, for comparison."""
-    decoded = decode_trip_messages(read_table(spark, root, "trip_messages"))
+    decoded = decode_trip_messages(read_table(spark, root, "trip_messages"), COUNTED_FIELDS)
     return daily_payment_counts(decoded, payment_dimension(spark))
 
 

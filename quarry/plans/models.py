@@ -567,11 +567,21 @@ def driver_risk_score_job(spark: SparkSession, root: str) -> DataFrame:
     return driver_risk_score(model_path, drivers)
 
 
+def progression_report(patients: DataFrame) -> tuple[RegressionResult, dict]:
+    """Fit the progression model and record its penalty with its hold-out
+    metrics (``alpha``, ``l1_ratio``, ``rmse``, ``mae``, ``r2``)."""
+    fit = progression_fit(patients)
+    metrics = regression_metrics(fit.model.transform(fit.test), PATIENT_LABEL).first().asDict()
+    record = {"alpha": fit.alpha, "l1_ratio": fit.l1_ratio, **metrics}
+    log.info("progression: %s", record)
+    return fit, record
+
+
 def progression_regression_job(spark: SparkSession, root: str) -> DataFrame:
-    fit = progression_fit(read_table(spark, root, "patients"))
-    metrics = regression_metrics(fit.model.transform(fit.test), PATIENT_LABEL)
-    log.info("progression: alpha %s, l1 ratio %s", fit.alpha, fit.l1_ratio)
-    return metrics
+    _, record = progression_report(read_table(spark, root, "patients"))
+    return spark.createDataFrame(
+        [(record["rmse"], record["mae"], record["r2"])], "rmse double, mae double, r2 double"
+    )
 
 
 def progression_coefficients_job(spark: SparkSession, root: str) -> DataFrame:

@@ -208,3 +208,25 @@ def test_repeats_count_later_copies_anywhere_on_the_topic(spark):
             (1, 1, t, b"b")]
     df = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
     assert [tuple(r) for r in topics.repeated_messages(df).collect()] == [(0, 2, 1), (1, 2, 1)]
+
+
+def test_archive_resumes_without_duplicates(spark, sf001, scratch):
+    msgs = read_table(spark, sf001, "trip_messages")
+    src = f"{scratch}/topic"
+    _land_in_chunks(spark, msgs.where(F.col("partition") < 2), src + "/a", 2, "offset")
+
+    def run():
+        stream = spark.readStream.schema(msgs.schema).option("maxFilesPerTrigger", "1").parquet(
+            f"{src}/*/*/*.parquet"
+        )
+        decoded = topics.decode_trip_messages(stream)
+        run_to_end(archive.start_archive(decoded, f"{scratch}/out", f"{scratch}/ck", "available-now"))
+
+    run()
+    _land_in_chunks(spark, msgs.where(F.col("partition") >= 2), src + "/b", 2, "offset")
+    run()
+    run()
+    got = archive.read_archive(spark, f"{scratch}/out")
+    expected = topics.decode_trip_messages(msgs)
+    assert got.count() == msgs.count()
+    assert_same_rows(got, expected.columns, expected.collect())

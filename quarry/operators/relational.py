@@ -16,10 +16,11 @@ BROADCAST_MAX_ROWS = 200_000
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """Whether a table has at most ``max_rows`` rows.
 
-    Runs a small job that stops reading after ``max_rows + 1`` rows, so the
-    check costs little even when the answer is no.
+    Reads no columns and stops after ``max_rows + 1`` rows: the scan runs
+    partition by partition and ends as soon as enough rows are seen, so the
+    check is one small job whatever the table's size.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

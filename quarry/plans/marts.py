@@ -60,9 +60,13 @@ MART_SCHEMAS: dict[str, str] = {
 
 
 def _nation_region(nation: DataFrame, region: DataFrame) -> DataFrame:
-    """Nation names with their region name (nations without a region kept)."""
+    """Nation names with their region name (nations without a region kept).
+
+    Both sides are small fixed tables; callers check the joined result's
+    size once before broadcasting it.
+    """
     n = nation.select("n_nationkey", "n_name", "n_regionkey")
-    r = bounded_broadcast(region.select("r_regionkey", "r_name"))
+    r = region.select("r_regionkey", "r_name")
     return n.join(r, n["n_regionkey"] == r["r_regionkey"], "left").select(
         "n_nationkey", "n_name", "r_name"
     )

@@ -358,6 +358,7 @@ def driver_risk(
     grid: dict[str, list] | None = None,
     seed: int = SEED,
     parallelism: int = TUNING_PARALLELISM,
+    features: list[str] | None = None,
 ) -> TuningResult:
     """Tune boosted trees for accident risk by weighted F1, save the whole.
 
@@ -366,10 +367,14 @@ def driver_risk(
     compared on a seeded 80/20 split of train rows; the best is refitted on
     all train rows. Preparation and model are saved together, overwriting,
     with a summary of parameters, features, input columns, target and stages.
+    ``features`` replaces the default list (which includes lifetime accident
+    counts; drop them when they would leak the label).
     """
     grid = grid or DRIVER_GRID
+    features = features or DRIVER_FEATURES
+    categorical = [c for c in ("sex", "car_class") if c in features]
     prep, prepared = prepare_features(
-        drivers, "driver_id", DRIVER_FEATURES, ["sex", "car_class"], DRIVER_LABEL, 5
+        drivers, "driver_id", features, categorical, DRIVER_LABEL, 5
     )
     train = prepared.where(F.col("split") == "train").cache()
     gbt = GBTClassifier(stepSize=0.1, lossType="logistic", seed=seed)
@@ -392,7 +397,7 @@ def driver_risk(
     metrics = classification_metrics(scored).first().asDict()
     summary = {
         "params": chosen,
-        "features": DRIVER_FEATURES,
+        "features": features,
         "input_columns": drivers.columns,
         "target": DRIVER_LABEL,
         "stages": [type(s).__name__ for s in whole.stages],

@@ -296,7 +296,7 @@ def credit_scoring(
     best = tuned.bestModel
     predictions = best.transform(prepared.where(F.col("split") == "test"))
     chosen = {k: best.getOrDefault(best.getParam(k)) for k in grid}
-    scored = predictions.select("client_id", "label", "prediction").cache()
+    scored = predictions.select("client_id", "label", "prediction")
     metrics = classification_metrics(scored).first().asDict()
     log.info("credit scoring: chose %s, test accuracy %.4f", chosen, metrics["accuracy"])
     candidates = _candidates(

@@ -292,7 +292,10 @@ def credit_scoring(
         seed=seed,
         parallelism=parallelism,
     )
-    tuned = tvs.fit(train)
+    try:
+        tuned = tvs.fit(train)
+    finally:
+        train.unpersist()
     best = tuned.bestModel
     predictions = best.transform(prepared.where(F.col("split") == "test"))
     chosen = {k: best.getOrDefault(best.getParam(k)) for k in grid}
@@ -303,7 +306,6 @@ def credit_scoring(
         tuned, grid, {"maxDepth": "max_depth", "maxBins": "max_bins", "minInfoGain": "min_info_gain"},
         "validation_accuracy",
     )
-    train.unpersist()
     return TuningResult(best, scored.select("client_id", "prediction"), candidates, chosen, metrics)
 
 
@@ -386,7 +388,10 @@ def driver_risk(
         seed=seed,
         parallelism=parallelism,
     )
-    tuned = tvs.fit(train)
+    try:
+        tuned = tvs.fit(train)
+    finally:
+        train.unpersist()
     best = tuned.bestModel
     whole = PipelineModel(stages=list(prep.stages) + [best])
     whole.write().overwrite().save(model_path)
@@ -412,7 +417,6 @@ def driver_risk(
         tuned, grid, {"maxDepth": "max_depth", "maxIter": "max_iter", "maxBins": "max_bins"},
         "validation_f1",
     )
-    train.unpersist()
     return TuningResult(whole, scored, candidates, chosen, metrics)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_each, days_between, month_label
 from quarry.operators import attach_median, attach_medians, bounded_broadcast, join_dimensions
+from quarry.session import checkpoint_root
 from quarry.sources import read_table
 
 # Declared column lists and types of the published marts.
@@ -230,6 +231,13 @@ def parts_report(
         )
     )
     keys = ["N_NAME", "P_TYPE", "P_CONTAINER"]
+    if median_prices:
+        # Statistics and medians read the offers in two branches that prune
+        # different columns, so Spark would run the joins twice. Writing the
+        # offers once to the shared checkpoint folder runs them once and cuts
+        # the lineage that a lost executor would otherwise replay.
+        checkpoint_root(offers.sparkSession)
+        offers = offers.checkpoint(eager=True)
     stats = offers.groupBy(*keys).agg(
         F.count("p_partkey").alias("parts_count"),
         F.avg("p_retailprice").alias("avg_retailprice"),

@@ -13,8 +13,11 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # partition counts at runtime and splits skewed join partitions; UTC keeps
-# date and month labels independent of the machine's zone.
+# date and month labels independent of the machine's zone; fair scheduling
+# lets the jobs that run side by side (mart tasks, report exports, tuning
+# candidates) share executors instead of queueing behind the first one.
 RECOMMENDED_CONF = {
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -49,3 +49,29 @@ def test_safe_corr_matches_pearson(spark):
     df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
     got = df.select(safe_corr(F.col("y"), F.col("x"))).first()[0]
     assert math.isclose(got, float(np.corrcoef(x, y)[0, 1]), rel_tol=1e-12)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["a", "b", "c", None]),
+            st.one_of(st.none(), st.integers(-3, 3).map(float), money),
+        ),
+        min_size=1,
+        max_size=120,
+    )
+)
+def test_grouped_median_matches_statistics_median(spark, rows):
+    import statistics
+
+    from quarry.operators import grouped_median
+
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.m for r in grouped_median(df, ["g"], "v", "m").collect()}
+    for g in {k for k, _ in rows}:
+        values = [v for k, v in rows if k == g and v is not None]
+        if values:
+            assert math.isclose(got[g], statistics.median(values), rel_tol=1e-12, abs_tol=1e-9)
+        else:
+            assert g not in got

@@ -59,3 +59,15 @@ def word_counts(docs: DataFrame, per_document: bool, size: int = BUCKETS, **spli
             yield pa.record_batch([pa.array(part), pa.array(total[part])], ["bucket", "amount"])
 
     return bucket_totals(docs.select("text").mapInArrow(count, "bucket long, amount long"), size)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
+    """Documents with their labels, at most about ``max_rows`` of them, chosen by a hash of the id.
+
+    Only for fitting a classifier. The bound is on the label rows, so they can
+    be sent to every task and the texts are not shuffled.
+    """
+    known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    share = max_rows / max(known.count(), max_rows)
+    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")

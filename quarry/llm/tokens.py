@@ -101,7 +101,7 @@ class Tokens:
         return hashes[keep], np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of data[start:end] for each span; spans ascend and do not overlap."""
     out = np.empty(len(start), np.uint64)
     done = 0
@@ -152,5 +152,5 @@ def token_blocks(
         ends[:-1] &= gap[1:] | edge[1:-1]
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         folded = fold[raw]
-        yield Tokens(first, np.searchsorted(start, offsets), offsets, raw, start, end, _hash_spans(folded, start, end))
+        yield Tokens(first, np.searchsorted(start, offsets), offsets, raw, start, end, hash_spans(folded, start, end))
         first = last

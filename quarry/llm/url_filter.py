@@ -1,11 +1,14 @@
 """Accept or block web addresses by rules, and by how they read where no rule fits.
 
-Addresses that a rule decides train two character models, one of accepted and
-one of blocked addresses. Each is a Markov model of variable order: the chance
-of a character blends what followed its last one to five characters, trusting
-longer contexts as far as they were seen. An address without a rule is judged
-by the difference of the two log-likelihoods per character, against a cut that
-separates rule-decided addresses held back from the counts.
+Rules state policy for hosts and paths. For all other addresses two character
+models decide, one of accepted and one of rejected addresses. Both learn from
+the table itself: an address is a rejected example when its host has a telling
+word such as "casino", and an accepted one when it has none and no rule blocks
+it. Each model is a Markov model of variable order: the chance of a character
+blends what followed its last one to five characters, trusting longer contexts
+as far as they were seen. So names that only resemble the examples are caught
+too. An address is judged by the difference of the two log-likelihoods per
+character, against a cut that best separates examples held back from the counts.
 """
 
 from __future__ import annotations
@@ -29,6 +32,10 @@ TRUST = 2.0
 STEPS = 500
 
 
+# Words of host names that mark an address as a rejected example.
+TELLING_WORDS = ("ads", "adult", "bets", "casino", "farm", "pills", "poker", "porn", "spam", "viagra", "xxx")
+
+
 class Rule(NamedTuple):
     """A verdict for a host, its subdomains, and paths that start with ``path``."""
 
@@ -125,13 +132,13 @@ def _with_score(pages: DataFrame, accepted: np.ndarray, blocked: np.ndarray) ->
     return pages.mapInArrow(score, T.StructType([*pages.schema.fields, T.StructField("score", T.DoubleType())]))
 
 
-def _cut(decided: DataFrame) -> float:
-    """The score that best separates held-back addresses, both kinds counting alike.
+def _cut(examples: DataFrame) -> float:
+    """The score that best separates held-back examples, both kinds counting alike.
 
     Scores enter as counts in steps, so the driver receives a bounded number of rows.
     """
     step = F.greatest(F.lit(-STEPS), F.least(F.lit(STEPS), F.floor(F.col("score") * (STEPS / 5)))).cast("int")
-    rows = decided.groupBy(step.alias("step"), (F.col("verdict") == "allow").alias("good")).count().collect()
+    rows = examples.groupBy(step.alias("step"), (F.col("example") == "accepted").alias("good")).count().collect()
     counts = np.zeros((2, 2 * STEPS + 1))
     for row in rows:
         counts[int(row["good"]), row["step"] + STEPS] += row["count"]
@@ -143,28 +150,29 @@ def _cut(decided: DataFrame) -> float:
     return float((best[len(best) // 2] - STEPS) * 5 / STEPS)
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] = RULES, telling_words: Sequence[str] = TELLING_WORDS
+) -> DataFrame:
     """Every page with ``host``, ``path``, ``rule``, ``verdict`` and ``score``.
 
     ``pages`` has ``page_id`` and ``url``. The longest fitting rule decides;
-    else the character models do. Without rule-decided addresses of both kinds
-    there is nothing to learn from, and what no rule blocks is allowed. A null
-    address has no characters, scores 0 and is allowed if 0 reaches the cut.
+    else the character models do. Without examples of both kinds there is
+    nothing to learn from, and what no rule blocks is allowed. A null address
+    has no characters and is never an example; it scores 0.
     """
-    judged = with_host_and_path(pages.select("page_id", "url")).select(
-        "page_id",
-        "host",
-        "path",
-        _first_fit(rules, lambda r: r.name).alias("rule"),
-        _first_fit(rules, lambda r: r.verdict).alias("verdict"),
-        F.concat("host", "path").alias("address"),
+    told = F.col("host").rlike(r"(^|[.-])(" + "|".join(telling_words) + r")([.-]|$)")
+    blocked = F.coalesce(F.col("verdict"), F.lit("")) == "block"
+    judged = (
+        with_host_and_path(pages.select("page_id", "url"))
+        .withColumn("rule", _first_fit(rules, lambda r: r.name))
+        .withColumn("verdict", _first_fit(rules, lambda r: r.verdict))
+        .withColumn("example", F.when(F.col("host") == "", None).when(told, "rejected").when(~blocked, "accepted"))
+        .select("page_id", "host", "path", "rule", "verdict", "example", F.concat("host", "path").alias("address"))
     )
-    decided = judged.where("verdict is not null")
-    held_back = F.pmod(F.xxhash64("host"), F.lit(5)) == 0
-    tables = [count_characters(decided.where((F.col("verdict") == kind) & ~held_back)) for kind in ("allow", "block")]
-    usable = all(t.any() for t in tables)
+    held_back = F.pmod(F.xxhash64("address"), F.lit(5)) == 0
+    tables = [count_characters(judged.where((F.col("example") == kind) & ~held_back)) for kind in ("accepted", "rejected")]
     scored = _with_score(judged, *tables)
-    cut = _cut(scored.where(held_back & F.col("verdict").isNotNull())) if usable else -np.inf
+    cut = _cut(scored.where(held_back & F.col("example").isNotNull())) if all(t.any() for t in tables) else -np.inf
     by_score = F.when(F.col("score") >= F.lit(float(cut)), "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_score).alias("verdict"), "score")
 

@@ -14,8 +14,8 @@ must have one in common. The steps are
 Shingles of rare words come first in the order, so phrases that much of the
 corpus shares stay out of the sketches and lists stay short. Only the list of
 a large group of near copies is long. Such a list first compares its members
-with three of them; later only members that are still in different components
-meet, so a group of n copies costs about 3n comparisons instead of n squared,
+with two central ones; later only members that are still in different components
+meet, so a group of n copies costs about 2n comparisons instead of n squared,
 and no link between components is lost.
 """
 
@@ -39,15 +39,18 @@ _FILTER_BITS = 1 << 24
 def _shingle_sets(column: pa.Array, words: int, rank: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and sorted distinct shingle values of every text.
 
-    The top six bits of a value say how common its words are, the rest is the
-    hash of the shingle. A text with fewer words is one shingle.
+    The top six bits of a value say how common its rarest word is, which bounds
+    how many documents can have the shingle; the rest is the hash of the
+    shingle. A text with fewer words is one shingle.
     """
     for block in token_blocks(column):
         hashes, bounds = block.runs(words)
-        common = np.concatenate([[0], np.cumsum(rank[(block.codes & np.uint64(BUCKETS - 1)).astype(np.int64)])])
+        common = rank[(block.codes & np.uint64(BUCKETS - 1)).astype(np.int64)]
         sizes = np.diff(block.bounds)
         first = np.arange(len(hashes)) + np.repeat(block.bounds[:-1] - bounds[:-1], np.diff(bounds))
-        level = np.clip((common[first + words] - common[first]) / words, 0, 63).astype(np.uint64)
+        level = common[first]
+        for k in range(1, words):
+            level = np.minimum(level, common[first + k])
         values = (level << np.uint64(58)) | (hashes >> np.uint64(6))
         for i in range(block.rows):
             if sizes[i] >= words:
@@ -57,9 +60,9 @@ def _shingle_sets(column: pa.Array, words: int, rank: np.ndarray) -> Iterator[tu
                 yield block.first + i, mix(chain(codes, len(codes)) + np.uint64(len(codes))) if len(codes) else codes
 
 
-def _retained(size, percent: int):
-    """How many values a sketch keeps of a set of this size."""
-    return size - -(-percent * size // 100) + 1
+def _retained(size, percent: int, ceil=np.ceil):
+    """How many values a sketch keeps of a set of this size; the rest cannot hold a whole overlap."""
+    return size - ceil(percent * size / 100) + 1
 
 
 def _sketches(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
@@ -73,7 +76,7 @@ def _sketches(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> Da
                 sizes.append(len(values))
                 one.append(int(mix(values).sum(dtype=np.uint64)))
                 two.append(int(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
-                kept.append(values[: _retained(len(values), percent)].view(np.int64) if len(values) else values.view(np.int64))
+                kept.append(values[: int(_retained(len(values), percent))].view(np.int64) if len(values) else values.view(np.int64))
             if rows:
                 at = np.concatenate([[0], np.cumsum([len(k) for k in kept])]).astype(np.int32)
                 yield pa.record_batch(
@@ -124,37 +127,40 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank
         for batch in batches:
             bits = batch.column("bit").to_numpy()
             batch = batch.filter(pa.array(needed[bits >> 5] >> (bits & 31) & 1 == 1))
-            for lo in range(0, batch.num_rows, 2000):
-                part = batch.slice(lo, 2000)
-                rows = [v.tobytes() for _, v in _shingle_sets(part.column("text"), words, rank)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.binary())], ["id", "shingles"])
+            for lo in range(0, batch.num_rows, 500):
+                part = batch.slice(lo, 500)
+                rows = [v.view(np.int64) for _, v in _shingle_sets(part.column("text"), words, rank)]
+                yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     whole = (
         docs.where("doc_id is not null")
         .select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS)).alias("bit"))
-        .mapInArrow(sets, f"id {kind}, shingles binary")
+        .mapInArrow(sets, f"id {kind}, shingles array<long>")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("one"), batch.column("two")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
+    both = F.size(F.array_intersect("one", "two"))
     return (
         pairs.join(whole.toDF("dst", "one"), "dst")
         .join(whole.toDF("src", "two"), "src")
-        .select("src", "dst", "one", "two")
-        .mapInArrow(compare, f"src {kind}, dst {kind}")
+        .where(100 * both >= percent * (F.size("one") + F.size("two") - both))
+        .select("src", "dst")
     )
 
 
 def _first_pairs(members: DataFrame) -> DataFrame:
-    """Every list member with three fixed members of its list, and how many lists say so."""
+    """Every list member with two hubs of its list, and how many lists say so.
+
+    Hubs are the members with the fewest shingles that no one else has. The
+    text that others were copied from has no changes of its own, so it is
+    found first, and most copies are linked to it.
+    """
+    changed = (1 - F.col("free") / F.col("size")).alias("changed")
+    first = F.min(F.struct(changed, "id", "size"))
+    second = F.min(F.struct(F.round(changed, 2), F.xxhash64("id"), "id", "size"))
+    hubs = F.array_distinct(F.array(F.struct("first.id", "first.size"), F.struct("second.id", "second.size")))
+    lists = members.groupBy("value").agg(first.alias("first"), second.alias("second")).select("value", hubs.alias("hubs"))
+    members = members.join(lists, "value")
     hub, me = F.col("hub"), F.col("id")
     is_hub = F.exists("hubs", lambda h: h["id"] == F.col("id"))
     return (
@@ -171,12 +177,11 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _other_pairs(members: DataFrame, linked: DataFrame) -> DataFrame:
+def _other_pairs(members: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
     """List members that the links so far leave in different components."""
     labelled = stored(
-        members.select("value", "id", "size")
-        .join(linked.withColumnRenamed("node", "id"), "id", "left")
-        .select("value", "id", "size", F.coalesce("component", "id").alias("label")),
+        members.join(linked.withColumnRenamed("node", "id"), "id", "left")
+        .select("value", "id", "size", "free", F.coalesce("component", "id").alias("label")),
         "members",
     )
     lists = (
@@ -190,7 +195,10 @@ def _other_pairs(members: DataFrame, linked: DataFrame) -> DataFrame:
     return (
         a.join(
             b,
-            F.expr("a.value = b.value and a.label <> b.label and (b.label = a.main or a.id < b.id)"),
+            F.expr(
+                "a.value = b.value and a.label <> b.label and (b.label = a.main or a.id < b.id)"
+                f" and least(a.free, b.free) * {100 + percent} >= {percent} * (a.size + b.size)"
+            ),
         )
         .select(
             F.greatest("a.id", "b.id").alias("src"),
@@ -218,7 +226,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     its component is null.
     """
     counts = word_counts(docs, per_document=False)
-    rank = 64 * np.log2(1 + counts) / np.log2(2 + counts.sum())
+    rank = (63 * np.log2(1 + counts) / np.log2(2 + counts.sum())).astype(np.uint64)
     sketches = stored(_sketches(docs, shingle_words, percent, rank), "sketches")
 
     whole = ["code_1", "code_2", "n_shingles"]
@@ -227,21 +235,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     inverted = sketches.join(representatives, ["doc_id", *whole], "left_semi").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("sketch").alias("value")
     )
-    one = F.struct("id", "size")
-    lists = (
-        inverted.groupBy("value")
-        .agg(F.min(one).alias("low"), F.max(one).alias("high"), F.min(F.struct(F.xxhash64("id"), "id", "size")).alias("any"))
-        .where("low.id <> high.id")
-        .select("value", F.array_distinct(F.array("low", "high", F.struct("any.id", "any.size"))).alias("hubs"))
+    lists = inverted.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    members = stored(inverted.join(lists.select("value"), "value"), "members")
+    # Retained values outside all lists belong to one class alone, so they bound what it can share.
+    listed = members.groupBy("id", "size").agg(F.count("*").alias("listed"))
+    free = F.col("size") - (_retained(F.col("size"), percent, F.ceil) - F.col("listed"))
+    members = stored(
+        members.join(listed, ["id", "size"])
+        .select("value", "id", "size", free.alias("free"))
+        .where(100 * F.col("free") >= percent * F.col("size")),
+        "members",
     )
-    members = stored(inverted.join(lists, "value"), "members")
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = pairs.where(_may_reach(F.col("shared"), F.col("a"), F.col("b"), percent)).select("src", "dst")
         return _confirmed(stored(likely, "pairs"), docs, shingle_words, percent, rank)
 
     first = components(links(_first_pairs(members)))
-    rest = links(_other_pairs(members, first))
+    rest = links(_other_pairs(members, first, percent))
     found = components(first.toDF("src", "dst").unionAll(rest))
     return (
         sketches.select("doc_id", *whole)

@@ -62,7 +62,13 @@ def _payments(spark, args) -> None:
     )
     from quarry.streaming.topics import decode_trip_messages, read_topic_stream
 
-    messages = read_topic_stream(spark, args.source_topic, args.servers)
+    messages = read_topic_stream(
+        spark,
+        args.source_topic,
+        args.servers,
+        starting_offsets=args.starting_offsets,
+        fail_on_data_loss=not args.tolerate_data_loss,
+    )
     decoded = decode_trip_messages(messages, COUNTED_FIELDS)
     counts = daily_payment_counts(decoded, payment_dimension(spark))
     start_changelog(
@@ -109,6 +115,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source-topic", default="taxi")
     p.add_argument("--report-topic", default="report")
     p.add_argument("--trigger", default="10 seconds")
+    p.add_argument("--starting-offsets", default="earliest", help="where a first run starts: earliest or latest")
+    p.add_argument("--tolerate-data-loss", action="store_true", help="go on when unread messages are gone from the broker")
     p.set_defaults(run=_payments)
 
     args = parser.parse_args(argv)

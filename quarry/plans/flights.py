@@ -272,15 +272,16 @@ def departure_delay_quantiles(flights: DataFrame, accuracy: int = 10_000) -> Dat
     )
 
 
-def distinct_aircraft_approx(flights: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_aircraft_approx(flights: DataFrame, log_entries: int = 14) -> DataFrame:
     """Exact flights and estimated distinct tail numbers per airline code.
 
-    HyperLogLog++ with relative standard deviation ``rsd``: fixed memory per
-    airline whatever the fleet size, merged across tasks.
+    A theta sketch keeps at most ``2 ** log_entries`` hashes per airline: it is
+    exact for smaller fleets, and memory stays fixed for larger ones, where the
+    relative error is about one in the root of that number.
     """
     return flights.groupBy("airline").agg(
         F.count(F.lit(1)).alias("exact_flights"),
-        F.approx_count_distinct("tail_number", rsd).alias("aircraft"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("tail_number", log_entries)).alias("aircraft"),
     )
 
 

@@ -117,8 +117,12 @@ def feature_stages(
                 handleInvalid="keep",
             )
         )
+        # An expression drops the list of categories that the indexer attaches.
+        # Trees then split indexes as numbers, and any number of categories fits their bins.
+        numbers = ", ".join(f"`{c}__index` + 0D AS `{c}__number`" for c in categorical)
+        stages.append(SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__"))
     ordered = [
-        f"{c}__index" if c in categorical else f"{c}__int" if c in booleans else c
+        f"{c}__number" if c in categorical else f"{c}__int" if c in booleans else c
         for c in features
     ]
     stages.append(VectorAssembler(inputCols=ordered, outputCol=vector_col))

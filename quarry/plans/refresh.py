@@ -58,11 +58,13 @@ def _run_task(
     table_name, build = MART_TASKS[task]
     path = f"{output_root.rstrip('/')}/{table_name}"
     try:
+        if register:
+            # The write replaces the files of an earlier run, so its table goes first.
+            drop_table(spark, table_name)
         write_parquet(build(read), path, mode="overwrite")
         written = spark.read.parquet(path)
         rows, cols = written.count(), len(written.columns)
         if register:
-            drop_table(spark, table_name)
             create_table_at(spark, table_name, written.schema, path)
         log.info("%s: wrote %d rows, %d columns to %s", table_name, rows, cols, path)
         return task, table_name, rows, cols

@@ -115,15 +115,17 @@ def test_delay_quantiles_within_rank_tolerance(spark, sf001):
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
 
 
-def test_distinct_aircraft_close_to_exact(spark, sf001):
-    got = {r.airline: r for r in fl.distinct_aircraft_approx_job(spark, sf001).collect()}
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_distinct_aircraft_close_to_exact(spark, data_root, scale):
+    root = f"{data_root}/{scale}"
+    got = {r.airline: r for r in fl.distinct_aircraft_approx_job(spark, root).collect()}
     _, rows = duck_rows(
-        sf001, "SELECT airline, count(*), count(DISTINCT tail_number) FROM flights GROUP BY 1"
+        root, "SELECT airline, count(*), count(DISTINCT tail_number) FROM flights GROUP BY 1"
     )
     assert len(rows) == len(got)
     for airline, n, exact in rows:
         assert got[airline].exact_flights == n
-        assert abs(got[airline].aircraft - exact) <= max(0.05 * exact, 0.05 * 100)
+        assert abs(got[airline].aircraft - exact) <= (0.05 * exact if exact >= 100 else 0)
 
 
 def test_export_writes_one_folder_per_report(spark, sf001, scratch):

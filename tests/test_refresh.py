@@ -59,7 +59,8 @@ def test_written_marts_carry_declared_schemas(spark, tpch_root, tmp_path):
 
 def test_failed_task_leaves_others_and_stays_unregistered(spark, tpch_root, tmp_path):
     out = str(tmp_path / "marts")
-    spark.sql("DROP TABLE IF EXISTS parts_report")
+    refresh_marts(spark, tpch_root, out, tasks=["part"])
+    assert spark.catalog.tableExists("parts_report")
 
     def reader(name):
         if name == "partsupp":

@@ -55,7 +55,7 @@ class SeverityModel:
 
 
 def fit_cumulative_link(
-    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_columns: int, ridge: float = 5e-5, steps: int = 600
+    rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, n_columns: int, prior: float = 0.1, steps: int = 600
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood.
 
@@ -64,6 +64,7 @@ def fit_cumulative_link(
     of weights. Thresholds stay in order because their gaps are exponentials.
     """
     n, levels = len(grades), int(grades.max()) + 1
+    ridge = prior / n
     share = np.cumsum(np.bincount(grades, minlength=levels))[:-1] / n
     start = np.log(share / (1 - share))
     params = np.concatenate([np.zeros(n_columns), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])

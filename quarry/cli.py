@@ -3,8 +3,10 @@
     python -m quarry.cli flights --flights F --airlines A --airports P --result OUT --reports 1 3 5
     python -m quarry.cli marts --input ROOT --output OUT [--tasks lineitem orders ...]
     python -m quarry.cli publish --output OUT
-    python -m quarry.cli vendors --lines LINES --result OUT
-    python -m quarry.cli tips --lines LINES --result OUT
+    python -m quarry.cli vendors (--files RAW | --lines TABLE) --result OUT
+    python -m quarry.cli tips (--files RAW | --lines TABLE) --result OUT
+    python -m quarry.cli load --files RAW [--table taxi_data]
+    python -m quarry.cli ingest --files RAW --checkpoint CK (--servers HOST:PORT | --result OUT)
     python -m quarry.cli payments --servers HOST:PORT --checkpoint CK [--source-topic taxi] [--report-topic report]
 
 Each command opens (or reuses) a Spark session with the recommended
@@ -40,17 +42,44 @@ def _publish(spark, args) -> None:
 
 
 def _vendors(spark, args) -> None:
-    from quarry.plans.trips import export_vendor_stats, parse_trip_table_rows, vendor_stats
+    from quarry.plans.trips import export_vendor_stats, parse_trip_table_rows, read_trip_files, vendor_stats
 
-    lines = spark.read.parquet(args.lines)
-    export_vendor_stats(vendor_stats(parse_trip_table_rows(lines)), args.result)
+    rows = read_trip_files(spark, args.files) if args.files else parse_trip_table_rows(spark.read.parquet(args.lines))
+    export_vendor_stats(vendor_stats(rows), args.result)
 
 
 def _tips(spark, args) -> None:
-    from quarry.plans.trips import monthly_tips
+    from quarry.plans.trips import monthly_tips, read_raw_lines
     from quarry.sources import write_single_csv
 
-    write_single_csv(monthly_tips(spark.read.parquet(args.lines), args.year), args.result, sep="\t")
+    lines = read_raw_lines(spark, args.files) if args.files else spark.read.parquet(args.lines)
+    write_single_csv(monthly_tips(lines, args.year), args.result, sep="\t")
+
+
+def _load(spark, args) -> None:
+    from quarry.plans.trips import load_taxi_table, read_trip_files
+
+    load_taxi_table(spark, read_trip_files(spark, args.files), args.database, args.table)
+
+
+def _ingest(spark, args) -> None:
+    from quarry.plans.trips import stream_raw_lines
+    from quarry.streaming.ingest import start_trip_ingest
+
+    start_trip_ingest(
+        stream_raw_lines(spark, args.files),
+        args.checkpoint,
+        sink_path=args.result,
+        servers=args.servers,
+        topic=args.topic,
+        trigger=args.trigger,
+    ).awaitTermination()
+
+
+def _add_trip_source(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", help="raw comma-separated trip files")
+    source.add_argument("--lines", help="Parquet table of their lines")
 
 
 def _payments(spark, args) -> None:
@@ -99,16 +128,32 @@ def main(argv: list[str] | None = None) -> None:
     p.set_defaults(run=_publish)
 
     p = sub.add_parser("vendors", help="export vendor statistics as one CSV file")
-    p.add_argument("--lines", required=True)
+    _add_trip_source(p)
     p.add_argument("--result", required=True)
     p.set_defaults(run=_vendors)
 
     p = sub.add_parser("tips", help="export mean tips per month and payment type")
-    p.add_argument("--lines", required=True)
+    _add_trip_source(p)
     p.add_argument("--result", required=True)
     p.add_argument("--year", type=int, default=2020)
     p.set_defaults(run=_tips)
 
+    p = sub.add_parser("load", help="append raw trip files to the typed trip table")
+    p.add_argument("--files", required=True)
+    p.add_argument("--database", default="taxi_db")
+    p.add_argument("--table", default="taxi_data")
+    p.set_defaults(run=_load)
+
+    p = sub.add_parser("ingest", help="check the lines of new trip files and publish them as messages")
+    p.add_argument("--files", required=True, help="folder that the files arrive in")
+    p.add_argument("--checkpoint", required=True)
+    sink = p.add_mutually_exclusive_group(required=True)
+    sink.add_argument("--servers", help="broker to publish to")
+    sink.add_argument("--result", help="folder to write the messages to instead")
+    p.add_argument("--topic", default="taxi")
+    p.add_argument("--trigger", default="available-now", help="available-now ends after the present files; '10 seconds' goes on")
+    p.set_defaults(run=_ingest)
+
     p = sub.add_parser("payments", help="run the daily payment-count changelog stream")
     p.add_argument("--servers", required=True)
     p.add_argument("--checkpoint", required=True)

@@ -2,11 +2,8 @@
 
 from quarry.operators.quantiles import attach_median, attach_medians, grouped_median
 from quarry.operators.relational import (
-    BROADCAST_MAX_ROWS,
-    bounded_broadcast,
     case_flags,
     filter_present,
-    has_at_most,
     join_dimensions,
     join_two_roles,
     preview_shape,
@@ -15,14 +12,11 @@ from quarry.operators.relational import (
 )
 
 __all__ = [
-    "BROADCAST_MAX_ROWS",
     "attach_median",
     "attach_medians",
-    "bounded_broadcast",
     "case_flags",
     "filter_present",
     "grouped_median",
-    "has_at_most",
     "join_dimensions",
     "join_two_roles",
     "preview_shape",

@@ -7,48 +7,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is ever hinted for broadcast. Beyond it the
-# join falls back to whatever Spark plans (a shuffle join, or a broadcast that
-# adaptive execution chooses from measured sizes).
-BROADCAST_MAX_ROWS = 200_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether a table has at most ``max_rows`` rows.
-
-    Reads no columns and stops after ``max_rows + 1`` rows: the scan runs
-    partition by partition and ends as soon as enough rows are seen, so the
-    check is one small job whatever the table's size.
-    """
-    return len(df.select(F.lit(1)).take(max_rows + 1)) <= max_rows
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``dim`` for broadcast only after checking that it is small.
-
-    Broadcasting ships the whole side to every task, so it is only safe for a
-    side of proven size. When the check fails the table is returned unchanged
-    and the join is planned normally.
-    """
-    if has_at_most(dim, max_rows):
-        return F.broadcast(dim)
-    return dim
-
 
 def join_dimensions(
     fact: DataFrame,
     steps: Sequence[tuple[DataFrame, Column | str | Sequence[str]]],
     how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join a chain of dimensions onto a fact table.
 
     With ``how='left'`` unmatched fact rows are kept with NULL attributes.
-    Each dimension is broadcast only if it passes the size check.
+    Spark broadcasts a dimension when its bytes are below the session's
+    threshold; larger ones are joined by a shuffle.
     """
     out = fact
     for dim, on in steps:
-        out = out.join(bounded_broadcast(dim, max_broadcast_rows), on, how)
+        out = out.join(dim, on, how)
     return out
 
 
@@ -59,7 +32,6 @@ def join_two_roles(
     roles: Mapping[str, str],
     columns: Mapping[str, str],
     how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join one dimension several times, once per role, under prefixes.
 
@@ -67,11 +39,10 @@ def join_two_roles(
     key (for example ``{"ORIGIN_": "origin_airport"}``); ``columns`` maps a
     dimension column to the suffix it gets (``{"airport": "AIRPORT_NAME"}``).
     """
-    small = bounded_broadcast(dim, max_broadcast_rows)
     out = fact
     for prefix, fact_key in roles.items():
         key_alias = f"__{prefix}key"
-        role_dim = small.select(
+        role_dim = dim.select(
             F.col(dim_key).alias(key_alias),
             *[F.col(src).alias(prefix + suffix) for src, suffix in columns.items()],
         )

@@ -14,9 +14,9 @@ Dashboards added on the same data: ``route_stats``,
 ``airport_traffic``, ``departure_delay_quantiles`` and
 ``distinct_aircraft_approx``.
 
-Plans: airlines and airports are small, fixed-size dimensions; they are
-broadcast after a size check, so the flight table is never shuffled for a
-join (and a hub airport's skew costs nothing there). Reports aggregate before
+Plans: airlines and airports are small dimensions, below the size at which
+Spark broadcasts a table, so the flight table is not shuffled for a join (and
+a hub airport's skew costs nothing there). Reports aggregate before
 joining a dimension whenever the grouping allows it, so the join touches one
 row per group. Rankings are sort-then-limit, which runs as a per-partition
 top-k with no global sort.
@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_each, count_where, safe_corr
 from quarry.operators import (
-    bounded_broadcast,
     filter_present,
     join_dimensions,
     join_two_roles,
@@ -192,9 +191,7 @@ def airport_cancellation_causes(flights: DataFrame, airports: DataFrame) -> Data
         count_where(F.col("cancelled") == 1).alias("cancelled_count"),
         *count_each(F.col("cancellation_reason"), CAUSE_CODES, CAUSE_COLUMNS),
     )
-    names = bounded_broadcast(
-        airports.select(F.col("iata_code").alias("__code"), F.col("airport").alias("airport_name"))
-    )
+    names = airports.select(F.col("iata_code").alias("__code"), F.col("airport").alias("airport_name"))
     return (
         per_airport.join(names, per_airport["origin_airport"] == names["__code"], "left")
         .select(
@@ -236,12 +233,8 @@ def airport_traffic(flights: DataFrame, airports: DataFrame) -> DataFrame:
         F.sum("arr").cast("bigint").alias("arrivals"),
         F.count_distinct("airline").alias("airlines"),
     )
-    info = bounded_broadcast(
-        airports.select(
-            F.col("iata_code").alias("__code"),
-            F.col("airport").alias("airport_name"),
-            "country",
-        )
+    info = airports.select(
+        F.col("iata_code").alias("__code"), F.col("airport").alias("airport_name"), "country"
     )
     return (
         per_code.join(info, per_code["iata_code"] == info["__code"], "left")

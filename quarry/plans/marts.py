@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import count_each, days_between, month_label
-from quarry.operators import attach_median, attach_medians, bounded_broadcast, join_dimensions
+from quarry.operators import attach_median, attach_medians, join_dimensions
 from quarry.session import checkpoint_root
 from quarry.sources import read_table
 
@@ -61,11 +61,7 @@ MART_SCHEMAS: dict[str, str] = {
 
 
 def _nation_region(nation: DataFrame, region: DataFrame) -> DataFrame:
-    """Nation names with their region name (nations without a region kept).
-
-    Both sides are small fixed tables; callers check the joined result's
-    size once before broadcasting it.
-    """
+    """Nation names with their region name (nations without a region kept)."""
     n = nation.select("n_nationkey", "n_name", "n_regionkey")
     r = region.select("r_regionkey", "r_name")
     return n.join(r, n["n_regionkey"] == r["r_regionkey"], "left").select(
@@ -157,7 +153,7 @@ def customers_report(
     ``unique_customers_count`` but every time in the balance statistics.
     With ``median_balance`` ``mean_acctbal`` is the exact median balance.
     """
-    nr = bounded_broadcast(_nation_region(nation, region))
+    nr = _nation_region(nation, region)
     c = customer.select("c_custkey", "c_nationkey", "c_acctbal", "c_mktsegment")
     joined = c.join(nr, c["c_nationkey"] == nr["n_nationkey"], "left").select(
         F.col("r_name").alias("R_NAME"),
@@ -182,7 +178,7 @@ def suppliers_report(
     both. Suppliers are counted by distinct name, not key.
     With ``median_balance`` ``mean_acctbal`` is the exact median balance.
     """
-    nr = bounded_broadcast(_nation_region(nation, region))
+    nr = _nation_region(nation, region)
     s = supplier.select("s_name", "s_nationkey", "s_acctbal")
     joined = s.join(nr, s["s_nationkey"] == nr["n_nationkey"], "left").select(
         F.col("r_name").alias("R_NAME"), F.col("n_name").alias("N_NAME"), "s_name", "s_acctbal"
@@ -210,7 +206,7 @@ def parts_report(
     With ``median_prices`` ``mean_retailprice`` and ``mean_supplycost`` are
     exact medians over the group's part-supplier rows.
     """
-    n = bounded_broadcast(nation.select("n_nationkey", "n_name"))
+    n = nation.select("n_nationkey", "n_name")
     s = supplier.select("s_suppkey", "s_nationkey")
     supp_nation = s.join(n, s["s_nationkey"] == n["n_nationkey"], "inner").select(
         "s_suppkey", "n_name"

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_where
 from quarry.operators import case_flags
+from quarry.session import checkpoint_root
 from quarry.sources import read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -350,6 +351,10 @@ def bot_detection_score(
     """
     model = PipelineModel.load(model_path)
     scored = model.transform(sessions)
+    if SESSION_LABEL in sessions.columns:
+        # Written and compared with the labels, but scored once.
+        checkpoint_root(spark)
+        scored = scored.select("session_id", SESSION_LABEL, "prediction").checkpoint()
     write_parquet(scored.select("session_id", "prediction"), output_path, mode="error")
     f1 = None
     if SESSION_LABEL in sessions.columns:

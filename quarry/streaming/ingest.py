@@ -1,7 +1,7 @@
 """Continuous trip ingest: new files of raw trip lines become trip messages.
 
-Newly arriving files of ``(file_name, line_number, line)`` rows are checked
-with the batch ingest rule, and accepted lines are published as keyless
+Newly arriving lines, from raw text files or from a table that keeps their
+line numbers, are checked with the batch ingest rule, and accepted lines are published as keyless
 JSON messages. The file sink commits each batch in its metadata log, so after
 any number of stops and restarts every accepted line appears exactly once.
 """
@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.trips import TRIP_INGEST_SQL, trip_message_value, typed_accepted_lines
+from quarry.plans.trips import TRIP_INGEST_SQL, line_origin, trip_message_value, typed_accepted_lines
 from quarry.sources import read_table_stream
 from quarry.streaming.sinks import run_to_end, with_trigger
 
 
 def accepted_messages(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_number, value)`` for each accepted line."""
+    """``(file_name, line_number if known, value)`` for each accepted line."""
     return typed_accepted_lines(lines).select(
-        "file_name", "line_number", trip_message_value().alias("value")
+        *line_origin(lines), trip_message_value().alias("value")
     )
 
 

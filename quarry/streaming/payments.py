@@ -44,7 +44,7 @@ def daily_payment_counts(decoded: DataFrame, payments: DataFrame) -> DataFrame:
     counts = decoded.groupBy(
         F.col("payment_type"), utc_date(F.col("tpep_pickup_datetime")).alias("dt")
     ).agg(F.count(F.lit(1)).alias("cnt"))
-    labels = F.broadcast(payments.select(F.col("id").alias("__id"), "name"))
+    labels = payments.select(F.col("id").alias("__id"), "name")
     return counts.join(labels, counts["payment_type"] == labels["__id"], "inner").select(
         "name", "cnt", "dt"
     )

@@ -30,3 +30,26 @@ def test_tips_and_vendor_commands_write_one_file_each(spark, sf001, scratch):
     with open(tips[0]) as fh:
         assert fh.readline().rstrip("\n") == "Month\tPayment type\tTips average amount"
     assert len(glob.glob(f"{scratch}/vendors/*.csv")) == 1
+
+
+def test_raw_files_give_the_same_messages_and_statistics_as_their_lines(spark, sf001, scratch):
+    import os
+
+    from quarry.plans import trips
+    from quarry.sources import read_table
+
+    os.makedirs(f"{scratch}/raw")
+    files = {}
+    for row in read_table(spark, sf001, "trip_csv_lines").orderBy("file_name", "line_number").collect():
+        files.setdefault(os.path.basename(row.file_name), []).append(row.line)
+    for name, lines in files.items():
+        with open(f"{scratch}/raw/{name}", "w", newline="") as fh:
+            fh.write("".join(f"{line}\n" for line in lines))
+
+    cli.main(["ingest", "--files", f"{scratch}/raw", "--checkpoint", f"{scratch}/ck", "--result", f"{scratch}/messages"])
+    found = spark.read.parquet(f"{scratch}/messages").select("value")
+    wanted = trips.trip_ingest_job(spark, sf001).select("value")
+    assert found.count() == wanted.count() and found.exceptAll(wanted).isEmpty()
+
+    from_files = trips.vendor_stats(trips.read_trip_files(spark, f"{scratch}/raw"))
+    assert from_files.count() == trips.vendor_stats_job(spark, sf001).count()

@@ -24,6 +24,8 @@ from quarry.sources.tables import read_table
 TRAINING_ROWS = 20_000
 REJECT_FROM = 0.5
 STEM_BYTES = (4, 5, 6)
+# Training texts are copies of each other when their sets of words begin alike in so many random orders.
+COPY_ORDERS = 8
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -41,6 +43,12 @@ def _parts(block: Tokens) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(row), np.concatenate(codes)
 
 
+def _copy_code(words: np.ndarray) -> int:
+    """A code that near copies of a set of words mostly share, and sets with much of their own do not."""
+    seeds = mix(np.arange(1, COPY_ORDERS + 1, dtype=np.uint64))
+    return int(mix(np.array([mix(words ^ seed).min(initial=seed) for seed in seeds]) + seeds).sum(dtype=np.uint64).view(np.int64))
+
+
 @dataclass
 class SeverityModel:
     """Word codes in ascending order, their weights, and the thresholds between grades."""
@@ -121,8 +129,8 @@ def train_severity(
 ) -> SeverityModel:
     """Fit the model on at most about ``max_rows`` labelled documents.
 
-    Of near copies in that sample only one counts, so that a text that was
-    copied often does not make its own words look toxic. The ``max_words``
+    Of near copies with the same label mostly one counts, so that a text that
+    was copied often does not make its own words look toxic. The ``max_words``
     words that separate the labels best become features. Without positive and
     negative examples every document gets grade 0.
     """
@@ -136,15 +144,20 @@ def train_severity(
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in at])]).astype(np.int32)
                 part = batch.slice(block.first, block.rows)
                 yield pa.record_batch(
-                    [part.column("doc_id"), part.column("label").cast(pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(at)))],
-                    ["doc_id", "label", "words"],
+                    [
+                        part.column("doc_id"),
+                        part.column("label").cast(pa.int64()),
+                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(at))),
+                        pa.array([_copy_code(x.view(np.uint64)) for x in at], pa.int64()),
+                    ],
+                    ["doc_id", "label", "words", "copy"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(words, f"doc_id {kind}, label long, words array<long>")
+    sample = labelled_sample(docs, labels, label, max_rows).mapInArrow(words, f"doc_id {kind}, label long, words array<long>, copy long")
     sample = stored(
         sample.where("size(words) > 0")
-        .groupBy(F.array_min("words"))
+        .groupBy("copy", F.col("label").alias("_label"))
         .agg(F.min(F.struct("doc_id", "label", "words")).alias("row"))
         .select("row.*"),
         "severity-sample",

@@ -201,6 +201,18 @@ def test_classifiers_on_held_out_documents(spark, sf001, kind):
     assert accuracy > (0.9 if kind == "toxic" else 0.97)
 
 
+def test_toxic_documents_outside_the_training_rows_are_found(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.train_severity(docs, labels.where(~held_out))
+    found = toxicity.severity(docs.join(labels.where(held_out), "doc_id"), model, ["toxic"])
+    hit = (F.col("severity") >= toxicity.REJECT_FROM).cast("int")
+    shares = {r.toxic: r.share for r in found.groupBy("toxic").agg(F.avg(hit).alias("share")).collect()}
+    assert shares[1] > 0.8
+    assert shares[0] < 0.02
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -175,6 +175,18 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.drop_contaminated(table, bench).count() == len(rows) - 2
 
 
+def test_items_much_longer_than_a_passage_are_found(spark):
+    dice = random.Random(10)
+    # Made-up reading passages: everyday words with a rare one here and there.
+    everyday = made_up_text(dice, 150).replace(".", "").split()
+    items = [(i, " ".join(f"name{i}x{k}" if k % 25 == 0 else dice.choice(everyday) for k in range(500))) for i in range(8)]
+    rows = [(i, " ".join(dice.choices(everyday, k=200))) for i in range(200)]
+    rows += [(1000 + i, f"{rows[i][1]} {text} {rows[i + 20][1]}") for i, text in items]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
+
+
 def test_urls_follow_the_longest_rule(spark):
     rows = [
         (1, "http://a.example.NET/en/x?q"), (2, "http://a.example.net/fr/"), (3, "https://example.com/de/1"),

@@ -187,6 +187,23 @@ def test_items_much_longer_than_a_passage_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
 
 
+@pytest.mark.parametrize("changed", [5, 7, 9])
+def test_reworded_items_of_one_sentence_are_found(spark, changed):
+    dice = random.Random(changed)
+    # Made-up questions of 25 words: five names, the rest everyday words of which some are replaced.
+    everyday = made_up_text(dice, 150).replace(".", "").split()
+    items, rows = [], [(i, " ".join(dice.choices(everyday, k=100))) for i in range(200)]
+    for i in range(20):
+        words = [f"name{i}x{k}" if k % 5 == 0 else dice.choice(everyday) for k in range(25)]
+        items.append((i, " ".join(words) + "?"))
+        for k in dice.sample([k for k in range(25) if k % 5], changed):
+            words[k] = "instead"
+        rows.append((1000 + i, f"{rows[i][1]} {' '.join(words)} {rows[i + 20][1]}"))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontamination.contaminated(table, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
+
+
 def test_urls_follow_the_longest_rule(spark):
     rows = [
         (1, "http://a.example.NET/en/x?q"), (2, "http://a.example.net/fr/"), (3, "https://example.com/de/1"),

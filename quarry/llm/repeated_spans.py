@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import Tokens, hash_spans, mix, token_blocks
@@ -21,9 +21,10 @@ from quarry.sources.tables import read_table
 
 SENTENCES = 3
 MIN_WORDS = 15
-# Longer sentences are cut after words picked by their hash, so that a long passage
-# without full stops is cut alike wherever it stands.
+# Longer sentences are cut after the word with the smallest hash of every window of so many
+# words, so that a long passage without full stops is cut alike wherever it stands, and often.
 LONG_SENTENCE = 15
+CUT_WINDOW = 6
 
 
 @dataclass
@@ -46,7 +47,9 @@ def _sentences(block: Tokens, sentences: int, min_words: int) -> Sentences:
     last = block.bounds[1:][np.diff(block.bounds) > 0] - 1
     ends[last] = True
     number = np.cumsum(ends) - ends
-    ends |= (np.bincount(number)[number] > LONG_SENTENCE) & (block.codes & np.uint64(7) == 0)
+    window = np.flatnonzero((np.bincount(number)[number] > LONG_SENTENCE)[: 1 - CUT_WINDOW] & (number[: 1 - CUT_WINDOW] == number[CUT_WINDOW - 1 :]))
+    if len(window):
+        ends[window + np.lib.stride_tricks.sliding_window_view(block.codes, CUT_WINDOW)[window].argmin(axis=1)] = True
     first = np.concatenate([[0], np.flatnonzero(ends) + 1])
     bounds = np.searchsorted(first, block.bounds)
     start = np.arange(len(first) - 1)
@@ -89,16 +92,11 @@ def remove_repeated_spans(docs: DataFrame, sentences: int = SENTENCES, min_words
     text: repeated rows are one occurrence and are cut alike. A row without an
     id is never cut.
     """
-    runs = _runs(docs, sentences, min_words)
+    runs = _runs(docs.where("doc_id is not null"), sentences, min_words)
     place = F.struct("doc_id", "at")
-    repeated = (
-        runs.where("doc_id is not null")
-        .groupBy("code_1", "code_2")
-        .agg(F.min(place).alias("stays"), F.max(place).alias("last"))
-        .where("stays <> last")
-        .drop("last")
-    )
-    later = runs.join(repeated, ["code_1", "code_2"]).where(place != F.col("stays"))
+    # A window needs the runs in one shuffle, where an aggregate and a join with it would need two.
+    stays = F.min(place).over(Window.partitionBy("code_1", "code_2"))
+    later = runs.withColumn("stays", stays).where(place != F.col("stays"))
     cuts = later.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("at").alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -161,6 +161,20 @@ def test_later_copies_of_a_passage_go(spark):
     assert got[2].text.split() == f"{own[1]} {own[2]}".split()
 
 
+def test_passages_without_full_stops_go_wherever_they_stand(spark):
+    dice = random.Random(12)
+
+    def plain(words: int) -> str:
+        return made_up_text(dice, words).replace(".", "")
+
+    rows = []
+    for i in range(100):
+        passage = plain(51)
+        rows += [(k, f"{plain(dice.randint(0, 60))} {passage} {plain(dice.randint(0, 60))}") for k in (i, 1000 + i)]
+    got = repeated_spans.remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_removed} == {1000 + i for i in range(100)}
+
+
 def test_benchmark_items_are_found(spark):
     dice = random.Random(9)
     items = [(i, made_up_text(dice, 25)) for i in range(12)]

@@ -218,6 +218,18 @@ def test_reworded_items_of_one_sentence_are_found(spark, changed):
     assert {(r.doc_id, r.item_id) for r in found} == {(1000 + i, i) for i, _ in items}
 
 
+def test_the_end_of_a_long_text_shapes_the_space_too(spark):
+    dice = random.Random(14)
+    words = [f"name{k}" for k in range(60)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    told, filler = " ".join(["pad"] * 32 + dice.choices(words, k=320) + ["pad"] * 32), " ".join(["pad"] * 32_000)
+    spanned = []
+    for text in (f"{told} {filler}", f"{filler} {told}"):
+        [[space]] = decontamination._spaces(spark.createDataFrame([(1, text)], "doc_id long, text string"), items)
+        spanned.append(space.directions @ space.directions.T)
+    assert np.allclose(*spanned, atol=1e-3)
+
+
 def test_urls_follow_the_longest_rule(spark):
     rows = [
         (1, "http://a.example.NET/en/x?q"), (2, "http://a.example.net/fr/"), (3, "https://example.com/de/1"),

@@ -272,9 +272,11 @@ def distinct_aircraft_approx(flights: DataFrame, log_entries: int = 14) -> DataF
     exact for smaller fleets, and memory stays fixed for larger ones, where the
     relative error is about one in the root of that number.
     """
+    # Sketches skip empty text, which is a value like any other here.
+    known = F.concat(F.lit("N"), "tail_number")
     return flights.groupBy("airline").agg(
         F.count(F.lit(1)).alias("exact_flights"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("tail_number", log_entries)).alias("aircraft"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(known, log_entries)).alias("aircraft"),
     )
 
 

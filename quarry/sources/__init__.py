@@ -8,7 +8,7 @@ from quarry.sources.catalog import (
     publish_folder,
     schema_matches,
 )
-from quarry.sources.sinks import write_json, write_parquet, write_single_csv
+from quarry.sources.sinks import write_parquet, write_single_csv
 from quarry.sources.tables import (
     inline_dimension,
     read_csv_typed,
@@ -33,7 +33,6 @@ __all__ = [
     "schema_matches",
     "stream_path",
     "table_path",
-    "write_json",
     "write_parquet",
     "write_single_csv",
 ]

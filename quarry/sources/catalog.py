@@ -89,6 +89,15 @@ def publish_folder(
     return True
 
 
-def append_to_table(df: DataFrame, name: str) -> None:
-    """Append rows to an existing table, matching columns by position."""
+def append_to_table(df: DataFrame, name: str) -> DataFrame:
+    """Append rows to an existing Parquet table, matching columns by position.
+
+    Returns the rows as written, from the files that were not there before.
+    Loads of one table should not run at the same time.
+    """
+    spark = df.sparkSession
+    before = set(spark.table(name).inputFiles())
     df.write.insertInto(name, overwrite=False)
+    table = spark.table(name)
+    added = [path for path in table.inputFiles() if path not in before]
+    return spark.read.schema(table.schema).parquet(*added) if added else table.limit(0)

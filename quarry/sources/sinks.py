@@ -32,6 +32,8 @@ def write_single_csv(
 
     Only for results whose size is bounded by their grouping (a handful of
     vendors or months): everything passes through one task.
+    Sorted rows stay sorted. Repartition an unsorted aggregate to one partition
+    first, or its last step runs in that one task too.
     """
     (
         df.coalesce(1)
@@ -40,8 +42,3 @@ def write_single_csv(
         .option("sep", sep)
         .csv(path)
     )
-
-
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as JSON lines (NULL fields are omitted from each record)."""
-    df.write.mode(mode).option("timeZone", "UTC").json(path)

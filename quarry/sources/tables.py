@@ -7,9 +7,12 @@ of the cluster's file-system configuration.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -74,15 +77,37 @@ def read_csv_typed(
     )
 
 
-def read_lines(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read UTF-8 text lines from one file or every file under a folder.
+def _mark_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``first_line`` is true where a row opens the part of a file that starts at byte 0.
 
-    Returns ``value`` (the line) and ``file_name`` (the source file path).
+    A task reads its file parts one after the other, each in order.
     """
-    from pyspark.sql import functions as F
+    last = None
+    for batch in batches:
+        if batch.num_rows:
+            names, starts = batch.column("file_name"), batch.column("start")
+            again = pc.and_(pc.equal(names[1:], names[:-1]), pc.equal(starts[1:], starts[:-1]))
+            again = pa.concat_arrays([pa.array([(names[0], starts[0]) == last]), again])
+            last = names[-1], starts[-1]
+            first = pc.and_(pc.equal(starts, 0), pc.invert(again))
+            yield pa.record_batch([batch.column("value"), names, first], ["value", "file_name", "first_line"])
+
+
+def read_lines(spark: SparkSession, path: str | Sequence[str], first_lines: bool = False) -> DataFrame:
+    """Read UTF-8 text lines from one file or every file under a folder.
 
-    return spark.read.text(path).select(
-        F.col("value"), F.col("_metadata.file_path").alias("file_name")
+    Returns ``value`` (the line, which only a line feed ends) and
+    ``file_name`` (the source file path), and with ``first_lines`` also
+    ``first_line``: whether this is the first physical line of its file, blank
+    or not, also when several tasks share a file. No built-in expression knows
+    that, so the lines then pass through Arrow once.
+    """
+    name = F.col("_metadata.file_path").alias("file_name")
+    text = spark.read.option("lineSep", "\n").text(path)
+    if not first_lines:
+        return text.select("value", name)
+    return text.select("value", name, F.col("_metadata.file_block_start").alias("start")).mapInArrow(
+        _mark_first_lines, "value string, file_name string, first_line boolean"
     )
 
 

@@ -25,8 +25,8 @@ def test_long_digits_in_a_rejected_line_are_checked_at_once(spark):
     digits = "1" * 30
     bad = ",".join(["1", "a", "b", "1", digits, "1", "N", "1", "1", "1"] + [digits] * 7 + [digits + "x"])
     began = time.time()
-    got = trips.validate_trip_lines(spark.createDataFrame([(bad,), (LINE,)], ["line"])).collect()
-    assert [r.accepted for r in got] == [False, True]
+    got = trips.check_trip_lines(spark.createDataFrame([(bad,), (LINE,)], ["line"])).collect()
+    assert [r.trip is not None for r in got] == [False, True]
     assert time.time() - began < 10
 
 
@@ -39,6 +39,11 @@ def test_long_digits_in_a_rejected_line_are_checked_at_once(spark):
         '{"vendor_id": 1},{"vendor_id": 2}',
         '{"vendor_id": 1} {"vendor_id": 2}',
         '{"vendor_id": 1',
+        '{"vendor_id": 1}] tail',
+        '{"vendor_id": 1}} tail',
+        '{"vendor_id": 1}, {"vendor_id": 2}] tail',
+        '{"vendor_id": 1}}] tail',
+        '{"vendor_id": 1}]} tail',
         "",
     ],
 )
@@ -48,6 +53,12 @@ def test_only_one_valid_json_object_decodes(spark, value):
     assert all(v is None for v in row[2:])
 
 
+def test_brackets_inside_a_message_are_text(spark):
+    rows = spark.createDataFrame([(0, 1, '{"vendor_id": "a]}", "extra": 0.5}')], "partition int, offset long, value string")
+    row = decode_trip_messages(rows).first()
+    assert (row.vendor_id, row.extra) == ("a]}", 0.5)
+
+
 def test_bad_fields_are_null_on_their_own(spark):
     value = '{"vendor_id": 1, "tpep_pickup_datetime": 1577836800, "fare_amount": "NaN", "tip_amount": 1.5}'
     rows = spark.createDataFrame([(0, 1, value)], "partition int, offset long, value string")
@@ -62,6 +73,36 @@ def test_ingest_takes_raw_files(spark, tmp_path):
     assert trips.trip_ingest_rejects(lines).count() == 2
 
 
+def test_first_physical_line_of_split_files_is_skipped(spark, tmp_path):
+    """Files as a table of lines and as text give equal rows: blank first lines, blank lines, blanks, empty text."""
+    files = {
+        "a.csv": ["", "kept", LINE, "", " ", ",,"] + [LINE] * 400,
+        "b.csv": ["header\r", "header\r", f"{LINE}\r", "\r"],
+        "c.csv": ["only a header"],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).write_bytes("\n".join(lines).encode())
+    table = spark.createDataFrame(
+        [(name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1)],
+        "file_name string, line_number int, line string",
+    )
+    wanted = sorted(map(str, trips.parse_trip_table_rows(table).collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        found = trips.read_trip_files(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() > 5
+        assert sorted(map(str, found.collect())) == wanted
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_fleets_count_empty_tail_numbers(spark):
+    from quarry.plans.flights import distinct_aircraft_approx
+
+    rows = spark.createDataFrame([("A", ""), ("A", "N1"), ("A", None), ("B", None)], "airline string, tail_number string")
+    assert {r.airline: r.aircraft for r in distinct_aircraft_approx(rows).collect()} == {"A": 2, "B": 0}
+
+
 def test_trees_take_more_categories_than_bins(spark):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import DecisionTreeClassifier

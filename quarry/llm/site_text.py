@@ -205,6 +205,8 @@ def _furniture(pages: DataFrame) -> DataFrame:
         .groupBy("host", "code", "parent", "depth", "is_text")
         .agg(total.alias("pages"), F.count("*").alias("kinds"), F.try_divide(entropy, F.ln(total)).alias("differs"))
     )
+    # Read twice below; parsing every page again would cost far more than these few rows.
+    looks = stored(looks, "site-elements")
     sites = looks.where("depth = 0 and not is_text").select("host", F.greatest(F.lit(MIN_PAGES), F.ceil(F.col("pages") * MIN_SHARE)).alias("least"))
     common = looks.join(sites, "host").where("pages >= least").drop("least")
 

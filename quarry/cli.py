@@ -7,6 +7,10 @@
     python -m quarry.cli tips (--files RAW | --lines TABLE) --result OUT
     python -m quarry.cli load --files RAW [--table taxi_data]
     python -m quarry.cli ingest --files RAW --checkpoint CK (--servers HOST:PORT | --result OUT)
+    python -m quarry.cli batch --files RAW --result OUT [--tasks load tips vendors]
+    python -m quarry.cli feed --files RAW --base DIR
+    python -m quarry.cli history --flights F [--table flight_history] [--location DIR]
+    python -m quarry.cli classify --task credit|bot|driver --train T --test S --model M --result OUT
     python -m quarry.cli payments --servers HOST:PORT --checkpoint CK [--source-topic taxi] [--report-topic report]
 
 Each command opens (or reuses) a Spark session with the recommended
@@ -62,6 +66,33 @@ def _load(spark, args) -> None:
     load_taxi_table(spark, read_trip_files(spark, args.files), args.database, args.table)
 
 
+def _batch(spark, args) -> None:
+    from quarry.plans.trips import run_taxi_batch
+
+    run_taxi_batch(spark, args.files, args.result, args.tasks).show(truncate=False)
+
+
+def _feed(spark, args) -> None:
+    from quarry.streaming.feed import run_taxi_feed
+
+    run_taxi_feed(spark, args.files, args.base).show(truncate=False)
+
+
+def _history(spark, args) -> None:
+    from quarry.plans.history import load_flight_history
+
+    load_flight_history(spark.read.parquet(args.flights), args.table, args.location)
+
+
+def _classify(spark, args) -> None:
+    from quarry.plans.models import train_and_score
+
+    train, test = spark.read.parquet(args.train), spark.read.parquet(args.test)
+    _, metrics = train_and_score(args.task, train, test, args.model, args.result)
+    if metrics:
+        print(metrics)
+
+
 def _ingest(spark, args) -> None:
     from quarry.plans.trips import stream_raw_lines
     from quarry.streaming.ingest import start_trip_ingest
@@ -144,6 +175,29 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--table", default="taxi_data")
     p.set_defaults(run=_load)
 
+    p = sub.add_parser("batch", help="load raw trip files and export the tip and vendor reports")
+    p.add_argument("--files", required=True)
+    p.add_argument("--result", required=True)
+    p.add_argument("--tasks", nargs="+", choices=["load", "tips", "vendors"])
+    p.set_defaults(run=_batch)
+
+    p = sub.add_parser("feed", help="take new raw trip files through the topic to the daily payment counts")
+    p.add_argument("--files", required=True)
+    p.add_argument("--base", required=True, help="folder of both topics and of the streams' progress")
+    p.set_defaults(run=_feed)
+
+    p = sub.add_parser("history", help="merge a delivery of flight records into the history table")
+    p.add_argument("--flights", required=True)
+    p.add_argument("--table", default="flight_history")
+    p.add_argument("--location", help="folder of the table if it does not exist yet")
+    p.set_defaults(run=_history)
+
+    p = sub.add_parser("classify", help="train a classifier on one table and predict another")
+    p.add_argument("--task", required=True, choices=["credit", "bot", "driver"])
+    for name in ("train", "test", "model", "result"):
+        p.add_argument(f"--{name}", required=True)
+    p.set_defaults(run=_classify)
+
     p = sub.add_parser("ingest", help="check the lines of new trip files and publish them as messages")
     p.add_argument("--files", required=True, help="folder that the files arrive in")
     p.add_argument("--checkpoint", required=True)

@@ -78,8 +78,3 @@ def case_flags(conditions: Sequence[tuple[Column, object]], default: object) ->
 def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Select and rename columns in one projection: ``{source: target}``."""
     return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def preview_shape(df: DataFrame, n: int = 20) -> tuple[list, int, int]:
-    """First ``n`` rows, the row count and the column count of a table."""
-    return df.limit(n).collect(), df.count(), len(df.columns)

@@ -1,6 +1,6 @@
 """Warehouse marts over TPC-H tables.
 
-Five summary marts, each a function from input DataFrames to the mart:
+Six summary marts, each a function from input DataFrames to the mart:
 
 - ``lineitems_report``: one row per order summarising its lines.
 - ``orders_report``: orders by month, customer nation and priority.
@@ -8,13 +8,14 @@ Five summary marts, each a function from input DataFrames to the mart:
 - ``suppliers_report``: supplier balances by region and nation.
 - ``parts_report``: part-supplier offers by supplier nation, part type and
   container.
+- ``trade_flows_report``: revenue by month, supplier nation and customer nation.
 
 Columns named ``mean_*`` are averages, as the published marts compute them;
 each builder also has a median mode that puts the exact median there instead.
 Published names keep their historical spelling (``unique_supplers_count``).
 
-Plans: every join to ``nation`` and ``region`` broadcasts them after a size
-check, so the large side is never shuffled for them. Dimension chains are
+Plans: Spark broadcasts ``nation`` and ``region``, which are below its byte
+threshold, so the large side is never shuffled for them. Dimension chains are
 joined small-to-small first (customer to nation before orders), which keeps
 the one big join narrow. Aggregates combine on the map side, so hot groups do
 not pile up in one task; distinct counts shuffle on (group, value).
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import count_each, days_between, month_label
-from quarry.operators import attach_median, attach_medians, join_dimensions
+from quarry.operators import attach_by_key, attach_median, attach_medians, join_dimensions
 from quarry.session import checkpoint_root
 from quarry.sources import read_table
 
@@ -59,6 +60,11 @@ MART_SCHEMAS: dict[str, str] = {
     ),
 }
 
+TRADE_FLOWS_SCHEMA = (
+    "O_MONTH string, SUPPLIER_NATION string, CUSTOMER_NATION string, lines_count bigint, "
+    "orders_count bigint, revenue double"
+)
+
 
 def _nation_region(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Nation names with their region name (nations without a region kept)."""
@@ -167,7 +173,7 @@ def customers_report(
         *_balance_stats("c_custkey", "unique_customers_count", "c_acctbal")
     )
     if median_balance:
-        stats = attach_median(stats, joined, keys, "c_acctbal", "mean_acctbal")
+        stats = attach_median(stats, joined, keys, "c_acctbal", "mean_acctbal", large_groups=True)
     return stats.orderBy(F.asc_nulls_first("N_NAME"), F.asc_nulls_first("C_MKTSEGMENT"))
 
 
@@ -188,7 +194,7 @@ def suppliers_report(
         *_balance_stats("s_name", "unique_supplers_count", "s_acctbal")
     )
     if median_balance:
-        stats = attach_median(stats, joined, keys, "s_acctbal", "mean_acctbal")
+        stats = attach_median(stats, joined, keys, "s_acctbal", "mean_acctbal", large_groups=True)
     return stats.orderBy(F.asc_nulls_first("R_NAME"), F.asc_nulls_first("N_NAME"))
 
 
@@ -258,6 +264,47 @@ def parts_report(
     )
 
 
+def trade_flows_report(
+    lineitem: DataFrame, orders: DataFrame, customer: DataFrame, supplier: DataFrame, nation: DataFrame
+) -> DataFrame:
+    """Lines, orders and revenue per order month, supplier nation and customer nation.
+
+    Every line is kept; what cannot be looked up is NULL. The lines of an order
+    are summed per supplier nation before they meet the order, so orders are
+    joined once per nation, not once per line, and counting them needs no
+    distinct count: an order has one month and one customer.
+    """
+
+    def nation_of(table: DataFrame, key: str, nation_key: str, alias: str) -> DataFrame:
+        names = nation.select(F.col("n_nationkey").alias(nation_key), F.col("n_name").alias(alias))
+        return table.select(key, nation_key).join(names, nation_key, "left").select(key, alias)
+
+    revenue = F.col("l_extendedprice") * (1 - F.col("l_discount"))
+    lines = lineitem.select("l_orderkey", F.col("l_suppkey").alias("s_suppkey"), revenue.alias("revenue"))
+    sold = (
+        attach_by_key(lines, nation_of(supplier, "s_suppkey", "s_nationkey", "SUPPLIER_NATION"), "s_suppkey")
+        .groupBy("l_orderkey", "SUPPLIER_NATION")
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+    )
+    placed = orders.select(
+        F.col("o_orderkey").alias("l_orderkey"),
+        F.col("o_custkey").alias("c_custkey"),
+        month_label("o_orderdate").alias("O_MONTH"),
+    )
+    bought = attach_by_key(placed, nation_of(customer, "c_custkey", "c_nationkey", "CUSTOMER_NATION"), "c_custkey")
+    keys = ["O_MONTH", "SUPPLIER_NATION", "CUSTOMER_NATION"]
+    return (
+        sold.join(bought, "l_orderkey", "left")
+        .groupBy(*keys)
+        .agg(
+            F.sum("lines").alias("lines_count"),
+            F.count("l_orderkey").alias("orders_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+        .orderBy(*[F.asc_nulls_first(k) for k in keys])
+    )
+
+
 # Jobs over a root folder of tables. The line-item and parts marts need
 # columns that only full TPC-H input carries (l_receiptdate, p_container and
 # the partsupp table); they read them from the root as they are.
@@ -367,3 +414,19 @@ CUSTOMERS_REPORT_SQL = _customers_sql("avg")
 CUSTOMERS_REPORT_MEDIAN_SQL = _customers_sql("median")
 SUPPLIERS_REPORT_SQL = _suppliers_sql("avg")
 SUPPLIERS_REPORT_MEDIAN_SQL = _suppliers_sql("median")
+TRADE_FLOWS_REPORT_SQL = """
+SELECT strftime(o.o_orderdate, '%Y-%m') AS O_MONTH,
+       sn.n_name AS SUPPLIER_NATION,
+       cn.n_name AS CUSTOMER_NATION,
+       count(*) AS lines_count,
+       count(DISTINCT l.l_orderkey) AS orders_count,
+       sum(l.l_extendedprice * (1 - l.l_discount)) AS revenue
+FROM lineitem l
+LEFT JOIN orders o ON l.l_orderkey = o.o_orderkey
+LEFT JOIN customer c ON o.o_custkey = c.c_custkey
+LEFT JOIN nation cn ON c.c_nationkey = cn.n_nationkey
+LEFT JOIN supplier s ON l.l_suppkey = s.s_suppkey
+LEFT JOIN nation sn ON s.s_nationkey = sn.n_nationkey
+GROUP BY 1, 2, 3
+ORDER BY 1 NULLS FIRST, 2 NULLS FIRST, 3 NULLS FIRST
+"""

@@ -440,6 +440,83 @@ def driver_risk_score(model_path: str, drivers: DataFrame) -> DataFrame:
     )
 
 
+# Settings of the jobs that train on one table and score another: id, label, features,
+# categories, and the metric that tuning maximises over a grid (none: no tuning).
+SCORING_TASKS = {
+    "credit": ("client_id", CREDIT_LABEL, CREDIT_FEATURES, ["sex"], "accuracy", CREDIT_GRID),
+    "bot": ("session_id", SESSION_LABEL, SESSION_FEATURES, ["user_type", "platform"], None, None),
+    "driver": ("driver_id", DRIVER_LABEL, DRIVER_FEATURES, ["sex", "car_class"], "f1", DRIVER_GRID),
+}
+
+
+def train_classifier(
+    task: str, train: DataFrame, model_path: str, seed: int = SEED, parallelism: int = TUNING_PARALLELISM
+) -> PipelineModel:
+    """Fit a task's classifier on every row of ``train`` and save it whole, overwriting.
+
+    ``task`` is ``credit``, ``bot`` or ``driver``. Tuned tasks compare their
+    candidates on a fifth of the rows and refit the best on all. Preparation
+    and model are saved as one pipeline, which numbers categories as ``train``
+    has them and takes unseen ones.
+    """
+    _, label, features, categorical, metric, grid = SCORING_TASKS[task]
+    prep = Pipeline(stages=feature_stages(train, features, categorical)).fit(train)
+    rows = prep.transform(train).select("features", F.col(label).cast("double").alias("label")).cache()
+    if task == "driver":
+        classifier = GBTClassifier(stepSize=0.1, lossType="logistic", seed=seed)
+    else:
+        classifier = RandomForestClassifier(numTrees=20, impurity="gini", seed=seed)
+    try:
+        if metric:
+            tuned = TrainValidationSplit(
+                estimator=classifier,
+                estimatorParamMaps=_grid(classifier, grid),
+                evaluator=MulticlassClassificationEvaluator(metricName=metric),
+                trainRatio=0.8,
+                seed=seed,
+                parallelism=parallelism,
+            )
+            model = tuned.fit(rows).bestModel
+        else:
+            model = classifier.fit(rows)
+    finally:
+        rows.unpersist()
+    whole = PipelineModel(stages=list(prep.stages) + [model])
+    whole.write().overwrite().save(model_path)
+    return whole
+
+
+def score_table(task: str, test: DataFrame, model_path: str, output_path: str) -> tuple[DataFrame, dict | None]:
+    """Predict every row of ``test`` with the saved model and write ``(task, id, prediction)``.
+
+    Repeated rows stay. Returns the written predictions and, when the table has
+    labels, the task's metrics: those of :func:`classification_metrics` and the
+    F1 of class 1.
+    """
+    id_col, label = SCORING_TASKS[task][:2]
+    scored = PipelineModel.load(model_path).transform(test)
+    found = scored.select(F.lit(task).alias("task"), F.col(id_col).cast("long").alias("id"), "prediction")
+    if label not in test.columns:
+        write_parquet(found, output_path)
+        return test.sparkSession.read.parquet(output_path), None
+    # Written and compared with the labels, but scored once.
+    checkpoint_root(test.sparkSession)
+    found = found.withColumn("label", scored[label].cast("double")).checkpoint()
+    write_parquet(found.drop("label"), output_path)
+    known = found.where("label is not null")
+    metrics = classification_metrics(known).first().asDict() | {"class_f1": class_f1(known)}
+    log.info("%s: %s", task, metrics)
+    return test.sparkSession.read.parquet(output_path), metrics
+
+
+def train_and_score(
+    task: str, train: DataFrame, test: DataFrame, model_path: str, output_path: str
+) -> tuple[DataFrame, dict | None]:
+    """Train on the caller's table and predict a separate one; they share only the saved model."""
+    train_classifier(task, train, model_path)
+    return score_table(task, test, model_path, output_path)
+
+
 @dataclass
 class RegressionResult:
     """Elastic-net fit with its penalty and hold-out metrics."""

@@ -2,7 +2,9 @@
 
 ``refresh_marts`` builds chosen marts from an input root, overwrites one
 Parquet folder per mart under an output root and registers each folder as a
-table once its write has succeeded. Tasks are independent: they run as
+table once its write has succeeded. A mart is first completed in the shared
+checkpoint folder; only then does a plain copy replace the old one, so a build
+that fails leaves the files of the last good mart as they were. Tasks are independent: they run as
 concurrent Spark jobs, and a failing task neither stops nor alters the
 others, nor gets its table registered.
 
@@ -17,8 +19,10 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import marts
+from quarry.session import checkpoint_root, work_dir
 from quarry.sources import create_table_at, drop_table, publish_folder, read_table, write_parquet
 
 log = logging.getLogger(__name__)
@@ -46,7 +50,15 @@ MART_TASKS: dict[str, tuple[str, Callable[[Reader], DataFrame]]] = {
             read("part"), read("partsupp"), read("supplier"), read("nation")
         ),
     ),
+    "trade": (
+        "trade_flows_report",
+        lambda read: marts.trade_flows_report(
+            read("lineitem"), read("orders"), read("customer"), read("supplier"), read("nation")
+        ),
+    ),
 }
+# The scheduled refresh; trade flows are built on request.
+SCHEDULED_TASKS = ["lineitem", "orders", "customer", "supplier", "part"]
 
 REFRESH_SCHEMA = "task string, table_name string, row_count bigint, column_count int"
 PUBLISH_SCHEMA = "table_name string, matches boolean, row_count bigint"
@@ -61,7 +73,10 @@ def _run_task(
         if register:
             # The write replaces the files of an earlier run, so its table goes first.
             drop_table(spark, table_name)
-        write_parquet(build(read), path, mode="overwrite")
+        checkpoint_root(spark)
+        # Keeps rows in order and in the partitions they were sorted into.
+        complete = build(read).checkpoint()
+        write_parquet(complete, path, mode="overwrite")
         written = spark.read.parquet(path)
         rows, cols = written.count(), len(written.columns)
         if register:
@@ -85,11 +100,11 @@ def refresh_marts(
     """Build, write and register the chosen marts; one report row per task.
 
     ``tasks`` are taken from ``lineitem``, ``orders``, ``customer``,
-    ``supplier`` and ``part`` (default all five). ``reader`` maps a table
+    ``supplier``, ``part`` (the default) and ``trade``. ``reader`` maps a table
     name to a DataFrame (default: Parquet under ``input_root``). Each report
     row carries the rows and columns written, or NULLs for a failed task.
     """
-    chosen = list(tasks) if tasks else list(MART_TASKS)
+    chosen = list(tasks) if tasks else SCHEDULED_TASKS
     unknown = [t for t in chosen if t not in MART_TASKS]
     if unknown:
         raise ValueError(f"unknown mart tasks: {unknown}")
@@ -101,6 +116,16 @@ def refresh_marts(
     return spark.createDataFrame(results, REFRESH_SCHEMA)
 
 
+def trade_flows_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the trade-flow mart into a folder of its own, register it and read it back in order."""
+    refreshed = refresh_marts(spark, root, work_dir(spark, "marts"), ["trade"]).first()
+    if refreshed.row_count is None:
+        raise RuntimeError("the trade-flow mart could not be built")
+    return spark.table(refreshed.table_name).orderBy(
+        *[F.asc_nulls_first(c) for c in ("O_MONTH", "SUPPLIER_NATION", "CUSTOMER_NATION")]
+    )
+
+
 def publish_mart_tables(
     spark: SparkSession, output_root: str, names: Sequence[str] | None = None
 ) -> DataFrame:

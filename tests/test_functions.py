@@ -69,9 +69,19 @@ def test_grouped_median_matches_statistics_median(spark, rows):
 
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: r.m for r in grouped_median(df, ["g"], "v", "m").collect()}
+    assert got == {r.g: r.m for r in grouped_median(df, ["g"], "v", "m", large_groups=True).collect()}
     for g in {k for k, _ in rows}:
         values = [v for k, v in rows if k == g and v is not None]
         if values:
             assert math.isclose(got[g], statistics.median(values), rel_tol=1e-12, abs_tol=1e-9)
         else:
             assert g not in got
+
+
+def test_median_ranges_keep_the_order_of_all_doubles(spark):
+    from quarry.operators.quantiles import _value_range
+
+    values = [float("-inf"), -1e308, -2.5, -1.0, -1e-320, -0.0, 0.0, 5e-324, 0.1, 0.999, 1.0, 1.001, 7e9, 1e308, float("inf"), float("nan")]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    ranges = [r[0] for r in df.orderBy("i").select(_value_range(F.col("v"))).collect()]
+    assert ranges == sorted(ranges) and ranges[5] == ranges[6]

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import marts
-from quarry.plans.refresh import publish_mart_tables, refresh_marts
+from quarry.plans.refresh import publish_mart_tables, refresh_marts, trade_flows_report_job
 from quarry.sources import read_table
+from tests.helpers import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,24 @@ def test_publish_refuses_mismatched_folders(spark, tpch_root, tmp_path):
     assert got["orders_report"].row_count == spark.read.parquet(f"{out}/orders_report").count()
     spark.sql("DROP TABLE orders_report")
     assert spark.read.parquet(f"{out}/orders_report").count() == got["orders_report"].row_count
+
+
+def test_failed_build_leaves_the_old_files(spark, tpch_root, tmp_path):
+    out = str(tmp_path / "marts")
+    refresh_marts(spark, tpch_root, out, ["orders"])
+    before = sorted(spark.read.parquet(f"{out}/orders_report").inputFiles())
+
+    def reader(name):
+        table = read_table(spark, tpch_root, name)
+        if name == "orders":
+            late = F.col("o_orderkey") == table.agg(F.max("o_orderkey")).first()[0]
+            table = table.withColumn("o_totalprice", F.when(late, F.raise_error("lost")).otherwise(F.col("o_totalprice")))
+        return table
+
+    assert refresh_marts(spark, tpch_root, out, ["orders"], reader=reader).first().row_count is None
+    assert sorted(spark.read.parquet(f"{out}/orders_report").inputFiles()) == before
+
+
+def test_trade_flows_match_duckdb_sql(spark, sf0001):
+    found = trade_flows_report_job(spark, sf0001)
+    assert_matches_sql(found, sf0001, marts.TRADE_FLOWS_REPORT_SQL, ordered=True)

@@ -181,3 +181,29 @@ def test_preparation_matches_duckdb(spark, sf001, job, sql):
     from tests.helpers import assert_matches_sql
 
     assert_matches_sql(job(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize(
+    "task, table, grid, metric, least",
+    [
+        ("bot", "web_sessions", None, "class_f1", 0.8),
+        ("credit", "borrowers", {"maxDepth": [5], "maxBins": [7]}, "accuracy", 0.72),
+        ("driver", "drivers", {"maxDepth": [3], "maxIter": [20]}, "f1", 0.75),
+    ],
+)
+def test_training_and_scoring_share_only_the_saved_model(spark, sf001, scratch, monkeypatch, task, table, grid, metric, least):
+    id_col, label, _, categorical, tuned_by, _ = m.SCORING_TASKS[task]
+    monkeypatch.setitem(m.SCORING_TASKS, task, (*m.SCORING_TASKS[task][:5], grid))
+    rows = read_table(spark, sf001, table)
+    train, test = rows.where(F.col(id_col) % 5 != 1), rows.where(F.col(id_col) % 5 == 1)
+    _, metrics = m.train_and_score(task, train, test, f"{scratch}/model", f"{scratch}/labelled")
+    assert metrics[metric] >= least
+
+    # Rows without a label, each twice, with a category that training never saw.
+    odd = test.drop(label).withColumn(categorical[-1], F.lit("made up")).limit(50)
+    found, nothing = m.score_table(task, odd.unionAll(odd), f"{scratch}/model", f"{scratch}/unlabelled")
+    assert nothing is None and found.columns == ["task", "id", "prediction"]
+    by_id = {}
+    for r in found.collect():
+        by_id.setdefault(r.id, []).append(r.prediction)
+    assert sum(map(len, by_id.values())) == 100 and {len(set(v)) for v in by_id.values()} == {1}

@@ -202,7 +202,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     kind = chunks.schema["doc_ids"].dataType.elementType.simpleString()
     return (
-        chunks.join(starts, "part")
+        # One row per writing task, so it goes to the files instead of shuffling them.
+        chunks.join(F.broadcast(starts), "part")
         .select("doc_ids", "sizes", "words", "blocks", "escapes", (F.col("base") + F.col("ahead")).alias("start"))
         .mapInArrow(decode, f"doc_id {kind}, start long, ids binary")
     )

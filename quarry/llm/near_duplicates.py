@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.llm.corpus import BUCKETS, stored, word_counts
 from quarry.llm.graph import components
@@ -262,14 +263,37 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def _with_own_key(docs: DataFrame) -> DataFrame:
+    """The rows under ``_row``, with a ``_key`` that only rows of equal text can share.
+
+    That is the id where it is the row's own. Rows without an id, or with one
+    that other rows have too, get a large number made from their text.
+    """
+    kind = docs.schema["doc_id"].dataType
+    made = F.lit(1 << 62) + F.pmod(F.xxhash64("_row.text"), F.lit(1 << 62))
+    own = F.col("_row.doc_id")
+    own, made = (own.cast("long"), made) if isinstance(kind, T.IntegralType) else (own.cast("string"), F.concat(F.lit("\uffff"), made))
+    shared = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1 and _id is not null")
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
+    is_made = F.col("_id").isNotNull() | own.isNull()
+    return rows.join(shared, F.col("_row.doc_id") == F.col("_id"), "left").select(
+        "_row", is_made.alias("_made"), F.when(is_made, made).otherwise(own).alias("_key")
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep of each group the rows of its smallest id; columns stay as they are.
+    """Keep exactly one row of each group of near-equal texts; columns stay as they are.
 
-    Rows without an id stay unless their text equals that of a row with one.
+    That is the row with the smallest id. Rows without an id and rows that share
+    one are told apart by their text and go before others. Texts without words
+    are in no group, but of repeated rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    rows = _with_own_key(docs)
+    groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "_row.text"), shingle_words, percent)
+    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
+    kept = rows.join(dropped, "_key", "left_anti")
+    once = kept.where("_made").dropDuplicates(["_key"])
+    return kept.where("not _made").unionByName(once).select("_row.*")
 
 
 def near_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -13,10 +13,12 @@ must have one in common. The steps are
 
 Shingles of rare words come first in the order, so phrases that much of the
 corpus shares stay out of the sketches and lists stay short. Only the list of
-a large group of near copies is long. Such a list first compares its members
-with two central ones; later only members that are still in different components
-meet, so a group of n copies costs about 2n comparisons instead of n squared,
-and no link between components is lost.
+a large group of near copies is long. Every list first compares its members
+with two central ones, which links nearly all copies of a group. What is then
+still apart meets again: in short lists as pairs, in long ones as blocks of
+whole sets, of which one task holds few enough to count all overlaps in memory
+and returns links only. So no pairs of a large group are ever written, and no
+link between components is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ from quarry.llm.tokens import chain, mix, token_blocks
 from quarry.sources.tables import read_table
 
 _FILTER_BITS = 1 << 24
+# Members of a list that still meet as pairs; longer lists are compared in blocks of so many shingles.
+SHORT_LIST = 32
+BLOCK_SHINGLES = 1_000_000
 
 
 def _shingle_sets(column: pa.Array, words: int, rank: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -108,16 +113,16 @@ def _may_reach(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (shared + beyond >= needed)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
-    """The pairs (src, dst) whose whole sets are similar enough.
+def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -> DataFrame:
+    """``id`` and ``shingles`` of at least the documents in ``ids``.
 
     A bit filter of fixed size tells the tasks which texts may be needed; what
-    it lets through by chance drops out in the joins.
+    it lets through by chance drops out when the caller joins the sets.
     """
     bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
-    ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).select(bit.alias("bit"))
     found = (
-        ids.groupBy(F.shiftright("bit", 5).alias("at"))
+        ids.select(bit.alias("bit"))
+        .groupBy(F.shiftright("bit", 5).alias("at"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
         .toArrow()
     )
@@ -134,12 +139,16 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank
                 yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "shingles"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    whole = (
+    return (
         docs.where("doc_id is not null")
         .select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS)).alias("bit"))
         .mapInArrow(sets, f"id {kind}, shingles array<long>")
     )
 
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
+    """The pairs (src, dst) whose whole sets are similar enough."""
+    whole = _whole_sets(pairs.select(F.explode(F.array("src", "dst")).alias("id")), docs, words, rank)
     both = F.size(F.array_intersect("one", "two"))
     return (
         pairs.join(whole.toDF("dst", "one"), "dst")
@@ -178,8 +187,8 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     )
 
 
-def _other_pairs(members: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
-    """List members that the links so far leave in different components."""
+def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
+    """Members of lists whose components differ: ``label`` is a member's component, ``main`` the smallest in its list."""
     labelled = stored(
         members.join(linked.withColumnRenamed("node", "id"), "id", "left")
         .select("value", "id", "size", "free", F.coalesce("component", "id").alias("label")),
@@ -187,15 +196,20 @@ def _other_pairs(members: DataFrame, linked: DataFrame, percent: int) -> DataFra
     )
     lists = (
         labelled.groupBy("value")
-        .agg(F.min("label").alias("main"), F.max("label").alias("last"))
+        .agg(F.min("label").alias("main"), F.max("label").alias("last"), F.count("*").alias("length"))
         .where("main <> last")
-        .select("value", "main")
+        .drop("last")
     )
-    apart = labelled.join(lists, "value").where("label <> main")
-    a, b = apart.alias("a"), labelled.alias("b")
+    return stored(labelled.join(lists, "value"), "apart")
+
+
+def _short_list_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Members of different components that meet in short lists, and in how many."""
+    short = apart.where(F.col("length") <= SHORT_LIST)
     return (
-        a.join(
-            b,
+        short.where("label <> main").alias("a")
+        .join(
+            short.alias("b"),
             F.expr(
                 "a.value = b.value and a.label <> b.label and (b.label = a.main or a.id < b.id)"
                 f" and least(a.free, b.free) * {100 + percent} >= {percent} * (a.size + b.size)"
@@ -212,6 +226,63 @@ def _other_pairs(members: DataFrame, linked: DataFrame, percent: int) -> DataFra
     )
 
 
+def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
+    """Links (src, dst) between members of different components that meet in long lists.
+
+    Lists with the same main component are one group. Its members outside that
+    component are asked against all of them, a block of the ones with a block of
+    the others at a time.
+    """
+    group = (
+        apart.where(F.col("length") > SHORT_LIST)
+        .groupBy("main", "id", "size", "label")
+        .agg(F.max(F.col("label") != F.col("main")).alias("asks"))
+    )
+    group = stored(group, "groups")
+    blocks = group.groupBy("main").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK_SHINGLES).alias("asking_blocks"),
+    )
+    mine, asking = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id"), "asking_blocks")
+    meets = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1), lambda k: F.struct(F.lit(False).alias("asks"), mine.alias("block"), k.alias("asking")))
+    asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.lit(True).alias("asks"), k.alias("block"), asking.alias("asking")))
+    roles = F.when(F.col("asks"), F.concat(meets, asks)).otherwise(meets)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        asking = table["asks"].to_numpy()
+        ids, labels = table["id"], table["label"].to_pandas().to_numpy()
+        sets = [s.values.to_numpy() for s in table["shingles"]]
+        others = np.flatnonzero(~asking)
+        sizes = np.array([len(sets[i]) for i in others])
+        values, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
+        order = np.argsort(values, kind="stable")
+        values, owner = values[order], owner[order]
+        src, dst = [], []
+        for i in np.flatnonzero(asking):
+            low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
+            found = high - low
+            at = np.arange(found.sum()) + np.repeat(low - np.cumsum(found) + found, found)
+            both = np.bincount(owner[at], minlength=len(others))
+            near = others[100 * both >= percent * (len(sets[i]) + sizes - both)]
+            near = near[labels[near] != labels[i]]
+            # One link to each other component is enough.
+            near = near[np.unique(labels[near], return_index=True)[1]]
+            src += [i] * len(near)
+            dst += near.tolist()
+        return pa.table({"src": ids.take(pa.array(src, pa.int64())), "dst": ids.take(pa.array(dst, pa.int64()))})
+
+    return (
+        group.join(blocks, "main")
+        .join(_whole_sets(group.select("id"), docs, words, rank), "id")
+        .select("main", "id", "label", "shingles", F.explode(roles).alias("role"))
+        .select("main", "id", "label", "shingles", "role.*")
+        .groupBy("main", "block", "asking")
+        .applyInArrow(compare, f"src {kind}, dst {kind}")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that are linked by near-equal texts.
 
@@ -253,8 +324,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         return _confirmed(stored(likely, "pairs"), docs, shingle_words, percent, rank)
 
     first = components(links(_first_pairs(members)))
-    rest = links(_other_pairs(members, first, percent))
-    found = components(first.toDF("src", "dst").unionAll(rest))
+    apart = _apart(members, first)
+    short = links(_short_list_pairs(apart, percent))
+    long = _long_list_links(apart, docs, shingle_words, percent, rank)
+    found = components(first.toDF("src", "dst").unionAll(short).unionAll(long))
     return (
         sketches.select("doc_id", *whole)
         .join(classes, whole, "left")

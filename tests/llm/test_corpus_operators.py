@@ -75,8 +75,10 @@ def test_components_of_a_long_path(spark):
     assert got == {i: 0 for i in range(1, 31)} | {51: 50}
 
 
-@pytest.mark.parametrize("size", [1, 2, 5])
-def test_near_duplicates_equal_all_pairs(docs, texts, size):
+@pytest.mark.parametrize("size, short_list, block", [(1, 32, 1_000_000), (2, 32, 1_000_000), (5, 32, 1_000_000), (1, 1, 300), (2, 2, 50), (5, 1, 300)])
+def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, short_list, block):
+    monkeypatch.setattr(near_duplicates, "SHORT_LIST", short_list)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", block)
     sets = []
     for text in texts:
         words = WORD.findall((text or "").lower())

@@ -23,10 +23,11 @@ link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,15 +114,15 @@ def _may_reach(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (shared + beyond >= needed)
 
 
-def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -> DataFrame:
-    """``id`` and ``shingles`` of at least the documents in ``ids``.
+def _texts_of(ids: DataFrame, docs: DataFrame) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
+    """``id``, ``text`` and ``bit`` of all documents, and a filter that keeps those in ``ids``.
 
-    A bit filter of fixed size tells the tasks which texts may be needed; what
-    it lets through by chance drops out when the caller joins the sets.
+    The filter is a bit field of fixed size; what it lets through by chance
+    drops out when the caller joins the ids.
     """
-    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS))
+    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER_BITS)).alias("bit")
     found = (
-        ids.select(bit.alias("bit"))
+        ids.select(bit)
         .groupBy(F.shiftright("bit", 5).alias("at"))
         .agg(F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits"))
         .toArrow()
@@ -129,21 +130,26 @@ def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -
     needed = np.zeros(_FILTER_BITS // 32, np.int64)
     needed[found["at"].to_numpy()] = found["bits"].to_numpy()
 
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        bits = batch.column("bit").to_numpy()
+        return batch.filter(pa.array(needed[bits >> 5] >> (bits & 31) & 1 == 1))
+
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
+    return texts.withColumn("bit", bit), keep
+
+
+def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -> DataFrame:
+    """``id`` and ``shingles`` of at least the documents in ``ids``."""
+    texts, keep = _texts_of(ids, docs)
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bits = batch.column("bit").to_numpy()
-            batch = batch.filter(pa.array(needed[bits >> 5] >> (bits & 31) & 1 == 1))
+        for batch in map(keep, batches):
             for lo in range(0, batch.num_rows, 500):
                 part = batch.slice(lo, 500)
                 rows = [v.view(np.int64) for _, v in _shingle_sets(part.column("text"), words, rank)]
-                yield pa.record_batch([part.column("doc_id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "shingles"])
+                yield pa.record_batch([part.column("id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return (
-        docs.where("doc_id is not null")
-        .select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(_FILTER_BITS)).alias("bit"))
-        .mapInArrow(sets, f"id {kind}, shingles array<long>")
-    )
+    return texts.mapInArrow(sets, f"id {texts.schema['id'].dataType.simpleString()}, shingles array<long>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
@@ -243,24 +249,34 @@ def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int
         F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
         F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK_SHINGLES).alias("asking_blocks"),
     )
-    mine, asking = F.pmod(F.xxhash64("id"), "blocks"), F.pmod(F.xxhash64("id"), "asking_blocks")
-    meets = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1), lambda k: F.struct(F.lit(False).alias("asks"), mine.alias("block"), k.alias("asking")))
-    asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.lit(True).alias("asks"), k.alias("block"), asking.alias("asking")))
-    roles = F.when(F.col("asks"), F.concat(meets, asks)).otherwise(meets)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    # A row of blocks holds the members of one part, a column is asked by those of one part.
+    cell = lambda block, column: F.struct(block.alias("block"), column.alias("column"))
+    across = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1), lambda k: cell(F.col("my_block"), k))
+    down = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: cell(k, F.col("my_column")))
+    placed = (
+        group.join(blocks, "main")
+        .withColumn("my_block", F.pmod(F.xxhash64("id"), "blocks"))
+        .withColumn("my_column", F.when(F.col("asks"), F.pmod(F.xxhash64("id", F.lit(1)), "asking_blocks")))
+        .withColumn("cells", F.when(F.col("asks"), F.array_union(across, down)).otherwise(across))
+        .select("main", "id", "label", "my_block", "my_column", "cells")
+    )
+    texts, keep = _texts_of(group.select("id"), docs)
+    kind = texts.schema["id"].dataType.simpleString()
+    needed = texts.mapInArrow(lambda batches: (keep(b).select(["id", "text"]) for b in batches), f"id {kind}, text string")
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        asking = table["asks"].to_numpy()
         ids, labels = table["id"], table["label"].to_pandas().to_numpy()
-        sets = [s.values.to_numpy() for s in table["shingles"]]
-        others = np.flatnonzero(~asking)
-        sizes = np.array([len(sets[i]) for i in others])
-        values, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
-        order = np.argsort(values, kind="stable")
-        values, owner = values[order], owner[order]
+        sets = [v for _, v in _shingle_sets(table["text"].combine_chunks(), words, rank)]
+        others = np.flatnonzero(pc.equal(table["my_block"], table["block"]).to_numpy())
+        asking = np.flatnonzero(pc.fill_null(pc.equal(table["my_column"], table["column"]), False).to_numpy())
         src, dst = [], []
-        for i in np.flatnonzero(asking):
+        if len(others) and len(asking):
+            sizes = np.array([len(sets[i]) for i in others])
+            values, owner = np.concatenate([sets[i] for i in others]), np.repeat(np.arange(len(others)), sizes)
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], owner[order]
+        for i in asking if len(others) else ():
             low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
             found = high - low
             at = np.arange(found.sum()) + np.repeat(low - np.cumsum(found) + found, found)
@@ -273,12 +289,12 @@ def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int
             dst += near.tolist()
         return pa.table({"src": ids.take(pa.array(src, pa.int64())), "dst": ids.take(pa.array(dst, pa.int64()))})
 
+    # Texts take a third of the room of their shingles, so tasks make the sets anew.
     return (
-        group.join(blocks, "main")
-        .join(_whole_sets(group.select("id"), docs, words, rank), "id")
-        .select("main", "id", "label", "shingles", F.explode(roles).alias("role"))
-        .select("main", "id", "label", "shingles", "role.*")
-        .groupBy("main", "block", "asking")
+        placed.join(needed, "id")
+        .select("main", "id", "label", "text", "my_block", "my_column", F.explode("cells").alias("cell"))
+        .select("main", "id", "label", "text", "my_block", "my_column", "cell.*")
+        .groupBy("main", "block", "column")
         .applyInArrow(compare, f"src {kind}, dst {kind}")
     )
 

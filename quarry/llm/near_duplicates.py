@@ -195,10 +195,8 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     """Members of lists whose components differ: ``label`` is a member's component, ``main`` the smallest in its list."""
-    labelled = stored(
-        members.join(linked.withColumnRenamed("node", "id"), "id", "left")
-        .select("value", "id", "size", "free", F.coalesce("component", "id").alias("label")),
-        "members",
+    labelled = members.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "value", "id", "size", "free", F.coalesce("component", "id").alias("label")
     )
     lists = (
         labelled.groupBy("value")
@@ -323,7 +321,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     inverted = sketches.join(representatives, ["doc_id", *whole], "left_semi").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("sketch").alias("value")
     )
-    lists = inverted.groupBy("value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
+    lists = inverted.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
     members = stored(inverted.join(lists.select("value"), "value"), "members")
     # Retained values outside all lists belong to one class alone, so they bound what it can share.
     listed = members.groupBy("id", "size").agg(F.count("*").alias("listed"))
@@ -363,6 +361,8 @@ def _with_own_key(docs: DataFrame) -> DataFrame:
     own = F.col("_row.doc_id")
     own, made = (own.cast("long"), made) if isinstance(kind, T.IntegralType) else (own.cast("string"), F.concat(F.lit("\uffff"), made))
     shared = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")).where("_rows > 1 and _id is not null")
+    # From a table of known size Spark sends few ids to the texts and does not shuffle these.
+    shared = stored(shared, "shared-ids")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"))
     is_made = F.col("_id").isNotNull() | own.isNull()
     return rows.join(shared, F.col("_row.doc_id") == F.col("_id"), "left").select(
@@ -380,7 +380,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     rows = _with_own_key(docs)
     groups = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "_row.text"), shingle_words, percent)
     dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_key")).distinct()
-    kept = rows.join(dropped, "_key", "left_anti")
+    kept = rows.join(stored(dropped, "dropped-ids"), "_key", "left_anti")
     once = kept.where("_made").dropDuplicates(["_key"])
     return kept.where("not _made").unionByName(once).select("_row.*")
 

@@ -495,13 +495,13 @@ def score_table(task: str, test: DataFrame, model_path: str, output_path: str) -
     """
     id_col, label = SCORING_TASKS[task][:2]
     scored = PipelineModel.load(model_path).transform(test)
-    found = scored.select(F.lit(task).alias("task"), F.col(id_col).cast("long").alias("id"), "prediction")
+    columns = [F.lit(task).alias("task"), F.col(id_col).cast("long").alias("id"), "prediction"]
     if label not in test.columns:
-        write_parquet(found, output_path)
+        write_parquet(scored.select(columns), output_path)
         return test.sparkSession.read.parquet(output_path), None
     # Written and compared with the labels, but scored once.
     checkpoint_root(test.sparkSession)
-    found = found.withColumn("label", scored[label].cast("double")).checkpoint()
+    found = scored.select(*columns, F.col(label).cast("double").alias("label")).checkpoint()
     write_parquet(found.drop("label"), output_path)
     known = found.where("label is not null")
     metrics = classification_metrics(known).first().asDict() | {"class_f1": class_f1(known)}

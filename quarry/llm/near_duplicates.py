@@ -230,35 +230,83 @@ def _short_list_pairs(apart: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_partners(members: DataFrame, percent: int) -> DataFrame:
+    """The list members for which their list has a partner of another component that may be similar enough.
+
+    What a set can share at most leaves it a narrow range of smaller partners,
+    and the smaller of two similar sets must be able to share most of itself.
+    Sizes are compared in steps of 2 percent, so a list of any length is
+    described by a few hundred steps.
+    """
+    step = lambda size: F.floor(32 * F.log2(size))
+    most = F.floor(F.col("free") * (100 + percent) / percent - F.col("size"))
+    sized = members.select(
+        "*",
+        step(F.col("size")).alias("step"),
+        step(F.ceil(percent * F.col("size") / 100)).alias("from"),
+        step(F.greatest(F.lit(1), F.least(F.col("size"), most))).alias("to"),
+        (F.col("free") * (100 + percent) >= 2 * percent * F.col("size")).alias("may_be_smaller"),
+    )
+    smaller = (
+        sized.where("may_be_smaller")
+        .groupBy("value", "step")
+        .agg(F.min("label").alias("first"), F.max("label").alias("last"))
+        .groupBy("value")
+        .agg(F.collect_list(F.struct("step", "first", "last")).alias("smaller"))
+    )
+    fits = lambda s: s["step"].between(F.col("from"), F.col("to")) & ((s["first"] != F.col("label")) | (s["last"] != F.col("label")))
+    larger = stored(sized.join(smaller, "value").withColumn("is_larger", F.exists("smaller", fits)).drop("smaller"), "sized")
+    wanted = (
+        larger.where("is_larger")
+        .select("value", F.explode(F.sequence("from", "to")).alias("step"))
+        .groupBy("value")
+        .agg(F.collect_set("step").alias("wanted"))
+    )
+    return (
+        larger.join(wanted, "value")
+        .where(F.col("is_larger") | (F.col("may_be_smaller") & F.array_contains("wanted", F.col("step"))))
+        .select(members.columns)
+    )
+
+
 def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
     """Links (src, dst) between members of different components that meet in long lists.
 
-    Lists with the same main component are one group. Its members outside that
-    component are asked against all of them, a block of the ones with a block of
-    the others at a time.
+    Lists with the same main component are one group, in which only sets of
+    like size can be similar. So a group falls into bands whose sizes double,
+    and a set is also in the band of the smallest partner it can have. Members
+    outside the main component are asked against all others of a band, a block
+    of the ones with a block of the others at a time.
     """
-    group = (
-        apart.where(F.col("length") > SHORT_LIST)
+    members = (
+        _with_partners(apart.where(F.col("length") > SHORT_LIST), percent)
         .groupBy("main", "id", "size", "label")
         .agg(F.max(F.col("label") != F.col("main")).alias("asks"))
     )
-    group = stored(group, "groups")
-    blocks = group.groupBy("main").agg(
+    members = stored(members, "groups")
+    band = lambda size: F.floor(F.log2(size))
+    bands = F.sequence(band(F.ceil(percent * F.col("size") / 100)), band(F.col("size")))
+    group = members.withColumn("band", F.explode(bands))
+    blocks = group.groupBy("main", "band").agg(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
         F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK_SHINGLES).alias("asking_blocks"),
+        F.min("label").alias("first"),
+        F.max("label").alias("last"),
     )
+    # A band without members that ask, or of one component alone, has no link to find.
+    blocks = blocks.where("asking_blocks > 0 and first <> last").drop("first", "last")
     # A row of blocks holds the members of one part, a column is asked by those of one part.
     cell = lambda block, column: F.struct(block.alias("block"), column.alias("column"))
     across = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1), lambda k: cell(F.col("my_block"), k))
     down = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: cell(k, F.col("my_column")))
     placed = (
-        group.join(blocks, "main")
+        group.join(blocks, ["main", "band"])
         .withColumn("my_block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("my_column", F.when(F.col("asks"), F.pmod(F.xxhash64("id", F.lit(1)), "asking_blocks")))
         .withColumn("cells", F.when(F.col("asks"), F.array_union(across, down)).otherwise(across))
-        .select("main", "id", "label", "my_block", "my_column", "cells")
+        .select("main", "band", "id", "label", "my_block", "my_column", "cells")
     )
-    texts, keep = _texts_of(group.select("id"), docs)
+    texts, keep = _texts_of(placed.select("id"), docs)
     kind = texts.schema["id"].dataType.simpleString()
     needed = texts.mapInArrow(lambda batches: (keep(b).select(["id", "text"]) for b in batches), f"id {kind}, text string")
 
@@ -290,9 +338,9 @@ def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int
     # Texts take a third of the room of their shingles, so tasks make the sets anew.
     return (
         placed.join(needed, "id")
-        .select("main", "id", "label", "text", "my_block", "my_column", F.explode("cells").alias("cell"))
-        .select("main", "id", "label", "text", "my_block", "my_column", "cell.*")
-        .groupBy("main", "block", "column")
+        .select("main", "band", "id", "label", "text", "my_block", "my_column", F.explode("cells").alias("cell"))
+        .select("main", "band", "id", "label", "text", "my_block", "my_column", "cell.*")
+        .groupBy("main", "band", "block", "column")
         .applyInArrow(compare, f"src {kind}, dst {kind}")
     )
 

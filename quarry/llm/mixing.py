@@ -123,17 +123,13 @@ def word_count(text: str = "text"):
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: ``doc_id``, ``code``, ``size``, ``source_size``, ``target``, ``copies``.
-
-    ``code`` is a hash of text and source; rows that agree in it and in
-    ``doc_id`` are repeated rows, which are taken alike and appear once.
-    """
+def _distinct_copies(docs: DataFrame, weights: Sequence[float], share: float, seed: int) -> DataFrame:
+    """As ``copies``, with repeated rows as one row and their number in ``rows``."""
     sizes = stored(
         docs.select("doc_id", F.xxhash64("text", "source").alias("code"), "source", word_count().alias("size")), "sizes"
     )
     targets = stored(source_targets(sizes, weights, share), "targets")
-    rows = sizes.distinct()
+    rows = sizes.groupBy(*sizes.columns).agg(F.count("*").alias("rows"))
     wanted = (
         rows.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("ratio", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
@@ -141,16 +137,26 @@ def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float =
         .withColumn("p", F.col("ratio") - F.col("whole"))
         .drop("_source", "ratio")
     )
-    extra = _rounded(wanted.where("p > 0").select("source", "doc_id", "code", "size", "p"), seed)
+    extra = _rounded(wanted.where("p > 0").select("source", "doc_id", "code", (F.col("size") * F.col("rows")).alias("size"), "p"), seed)
     extra = extra.toDF("_id", "_code", "extra")
     return wanted.join(extra, wanted["doc_id"].eqNullSafe(extra["_id"]) & (wanted["code"] == extra["_code"]), "left").select(
-        "doc_id", "code", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies")
+        "doc_id", "code", "size", "source_size", "target", (F.col("whole") + F.coalesce("extra", F.lit(0))).cast("int").alias("copies"), "rows"
     )
 
 
+def copies(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, seed: int = 0) -> DataFrame:
+    """How often the mix takes each row: ``doc_id``, ``code``, ``size``, ``source_size``, ``target``, ``copies``.
+
+    ``code`` is a hash of text and source; rows that agree in it and in
+    ``doc_id`` are repeated rows. Each of them appears, and all are taken alike.
+    """
+    found = _distinct_copies(docs, weights, share, seed)
+    return found.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
+
+
 def mixed(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, seed: int = 0) -> DataFrame:
     """The documents of the mix: each row as often as it is taken, columns unchanged."""
-    taken = copies(docs, weights, share, seed).where("copies > 0").select(
+    taken = _distinct_copies(docs, weights, share, seed).where("copies > 0").select(
         F.col("doc_id").alias("_id"), F.col("code").alias("_code"), F.col("copies").alias("_copies")
     )
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")

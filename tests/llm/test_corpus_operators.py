@@ -120,6 +120,19 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert mixing.mixed(table).count() == sum(r.copies for r in first)
 
 
+def test_repeated_rows_count_towards_the_target(spark):
+    rows = [(i, "w " * (5 + i % 11), "ab"[i % 2], "clash") for i in range(400)]
+    table = spark.createDataFrame(rows + rows[:300] + rows[:100], "doc_id long, text string, source string, _copies string")
+    found = mixing.copies(table).collect()
+    assert len(found) == 800
+    for target in {r.target for r in found}:
+        taken = sum(r.size * r.copies for r in found if r.target == target)
+        assert taken == pytest.approx(target, rel=0.03)
+    mix = mixing.mixed(table)
+    assert mix.schema == table.schema
+    assert mix.count() == sum(r.copies for r in found)
+
+
 def test_repeated_words_equal_plain_python(docs, texts):
     got = {r.doc_id: r for r in quality_rules.quality_rules(docs).collect()}
     for i, text in enumerate(texts):

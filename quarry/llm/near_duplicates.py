@@ -28,7 +28,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -164,6 +164,26 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int, rank
     )
 
 
+def _list_members(inverted: DataFrame, percent: int) -> DataFrame:
+    """``value``, ``id``, ``size`` and ``free`` of the retained values that a set of similar size has too.
+
+    ``inverted`` has one row for each retained value of a set. In a list in
+    order of size, the neighbours of a member tell whether any partner fits.
+    ``free`` is the most that a set can share with one of fitting size: all but
+    the retained values that no such set has.
+    """
+    by_size = Window.partitionBy("value").orderBy("size")
+    below, above = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    free = F.col("size") - (_retained(F.col("size"), percent, F.ceil) - F.col("listed"))
+    return (
+        inverted.select("value", "id", "size", below.alias("below"), above.alias("above"))
+        .where((100 * F.col("below") >= percent * F.col("size")) | (100 * F.col("size") >= percent * F.col("above")))
+        .select("value", "id", "size", F.count("*").over(Window.partitionBy("id", "size")).alias("listed"))
+        .select("value", "id", "size", free.alias("free"))
+        .where(100 * F.col("free") >= percent * F.col("size"))
+    )
+
+
 def _first_pairs(members: DataFrame) -> DataFrame:
     """Every list member with two hubs of its list, and how many lists say so.
 
@@ -369,17 +389,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     inverted = sketches.join(representatives, ["doc_id", *whole], "left_semi").select(
         F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("sketch").alias("value")
     )
-    lists = inverted.groupBy("value").agg(F.count("*").alias("length")).where("length > 1")
-    members = stored(inverted.join(lists.select("value"), "value"), "members")
-    # Retained values outside all lists belong to one class alone, so they bound what it can share.
-    listed = members.groupBy("id", "size").agg(F.count("*").alias("listed"))
-    free = F.col("size") - (_retained(F.col("size"), percent, F.ceil) - F.col("listed"))
-    members = stored(
-        members.join(listed, ["id", "size"])
-        .select("value", "id", "size", free.alias("free"))
-        .where(100 * F.col("free") >= percent * F.col("size")),
-        "members",
-    )
+    members = stored(_list_members(inverted, percent), "members")
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = pairs.where(_may_reach(F.col("shared"), F.col("a"), F.col("b"), percent)).select("src", "dst")

@@ -95,6 +95,14 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, short_l
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_lists_keep_only_sets_of_similar_size(spark):
+    rows = [(1, 1, 100), (1, 2, 70), (1, 3, 10), (2, 4, 50), (2, 5, 40), (2, 6, 500), (2, 7, 30), (3, 8, 10)]
+    inverted = spark.createDataFrame(rows, "value long, id long, size long")
+    kept = near_duplicates._list_members(inverted, 80).select("value", "id").collect()
+    # Only 40 and 50 are within 80 percent of each other.
+    assert sorted(map(tuple, kept)) == [(2, 4), (2, 5)]
+
+
 def test_shards_have_equal_sizes_and_mixture(docs):
     rows = sharding.stratified_shards(docs, shards=5).collect()
     slots = {s: sorted(r.slot for r in rows if r.shard == s) for s in range(5)}

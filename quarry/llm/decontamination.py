@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.corpus import BUCKETS, stored, word_counts
+from quarry.llm.corpus import BUCKETS, word_counts
 from quarry.llm.tokens import PUNCTUATION, Tokens, token_blocks
 from quarry.sources.tables import read_table
 
@@ -40,12 +40,11 @@ SLACK = 0.25
 # So many of its rarest words stand for the answer of an item that has none of its own.
 RAREST_WORDS = 5
 
-# Item parts that share one latent space, spaces that one pass over the corpus looks at,
-# documents whose passages help to fit a space, and tasks that fit it.
+# Item parts that share one latent space, and spaces that one pass over the corpus looks at.
 SPACE_PARTS = 200
 PASS_SPACES = 10
-FIT_DOCUMENTS = 1_000
-FIT_TASKS = 4
+# Word pairs whose counts travel together.
+STRIPE = 1 << 12
 EXTRA_DIRECTIONS = 24
 POWER_STEPS = 2
 
@@ -65,12 +64,13 @@ class Space:
     item_of_part: np.ndarray
 
     @cached_property
-    def shares(self) -> np.ndarray:
-        """The share that each word has in each item, repeats included."""
-        out = np.zeros((len(self.words), len(self.codes)), np.float32)
-        for i, codes in enumerate(self.codes):
-            np.add.at(out[:, i], np.searchsorted(self.words, codes), 1 / len(codes))
-        return out
+    def holders(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The items that have each word with its share of them, repeats included: bounds by word, items, shares."""
+        item = np.repeat(np.arange(len(self.codes)), [len(c) for c in self.codes])
+        word = np.searchsorted(self.words, np.concatenate(self.codes))
+        pairs, times = np.unique(word * len(self.codes) + item, return_counts=True)
+        word, item = pairs // len(self.codes), pairs % len(self.codes)
+        return np.searchsorted(word, np.arange(len(self.words) + 1)), item, times / np.array([len(c) for c in self.codes])[item]
 
 
 def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,13 +96,13 @@ def _known_words(codes: np.ndarray, start: np.ndarray, end: np.ndarray, words: n
     return pairs // len(words), pairs % len(words)
 
 
-def _gathered(passage: np.ndarray, column: np.ndarray, count: int, matrix: np.ndarray) -> np.ndarray:
-    """For each passage, the sum of the matrix rows of its words."""
-    out = np.zeros((count, matrix.shape[1]), np.float32)
-    first = np.flatnonzero(np.diff(passage, prepend=-1))
-    if len(first):
-        out[passage[first]] = np.add.reduceat(matrix[column], first, axis=0)
-    return out
+def _present(passage: np.ndarray, column: np.ndarray, count: int, space: Space) -> np.ndarray:
+    """For each passage and item, the share of the item whose words are among those of the passage."""
+    bounds, items, shares = space.holders
+    size = np.diff(bounds)[column]
+    at = np.arange(size.sum()) + np.repeat(bounds[column] - np.cumsum(size) + size, size)
+    place = np.repeat(passage, size) * len(space.codes) + items[at]
+    return np.bincount(place, shares[at], count * len(space.codes)).reshape(count, -1)
 
 
 def _longest_common(a: np.ndarray, b: np.ndarray) -> int:
@@ -142,17 +142,26 @@ def _matches(block: Tokens, space: Space) -> Iterator[tuple[int, int, float, flo
     wide_start, wide_end = np.maximum(start - longest, block.bounds[row]), np.minimum(end + longest, block.bounds[row + 1])
     weighted = np.column_stack([space.weights[:, None] * space.directions, space.weights**2]).astype(np.float32)
     best: dict[tuple[int, int], tuple[float, float]] = {}
+
+    def known(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _known_words(block.codes[low.min() : high.max()], low - low.min(), high - low.min(), space.words)
+
     for lo in range(0, len(row), 500):
-        a, b = start[lo : lo + 500], end[lo : lo + 500]
-        latent = _gathered(*_known_words(block.codes[a[0] : b.max()], a - a[0], b - a[0], space.words), len(a), weighted)
-        latent, length = latent[:, :-1], np.sqrt(np.maximum(latent[:, -1:], 1e-9))
-        cosine = latent @ space.places.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
         # No more of an item can be there in order than the share of its words that are there at all.
         c, d = wide_start[lo : lo + 500], wide_end[lo : lo + 500]
-        there = _gathered(*_known_words(block.codes[c[0] : d.max()], c - c[0], d - c[0], space.words), len(a), space.shares)
-        likely = (cosine >= np.minimum(MIN_COSINE, CONTAINED * space.lengths / length)) & (there[:, space.item_of_part] >= PARAPHRASED - 1e-3)
+        there = _present(*known(c, d), len(c), space) >= PARAPHRASED - 1e-3
+        some = np.flatnonzero(there.any(axis=1))
+        if not len(some):
+            continue
+        a, b = start[lo + some], end[lo + some]
+        vectors = np.zeros((len(some), len(space.words)), np.float32)
+        vectors[known(a, b)] = 1
+        latent = vectors @ weighted
+        latent, length = latent[:, :-1], np.sqrt(np.maximum(latent[:, -1:], 1e-9))
+        cosine = latent @ space.places.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        likely = (cosine >= np.minimum(MIN_COSINE, CONTAINED * space.lengths / length)) & there[some][:, space.item_of_part]
         for p, part in zip(*np.nonzero(likely)):
-            r, item = row[lo + p], space.item_of_part[part]
+            r, item = row[lo + some[p]], space.item_of_part[part]
             around = len(space.codes[item])
             near = block.codes[max(block.bounds[r], a[p] - around) : min(block.bounds[r + 1], b[p] + around)]
             share = _matched_share(space.codes[item], space.answers[item], near)
@@ -185,13 +194,63 @@ def _idf_of(codes: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return idf[(codes & np.uint64(BUCKETS - 1)).astype(np.int64)]
 
 
+def _pair_counts(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """In how many passages of the corpus each two of the words occur together, as a symmetric matrix.
+
+    Tasks count the pairs of their passages in half a matrix. Its stripes are
+    added up by number, so the driver receives a single half matrix however
+    large the corpus is.
+    """
+    before = np.arange(len(words) + 1) * np.arange(1, len(words) + 2) // 2
+
+    def stripes(half: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        for lo in range(0, len(half), STRIPE):
+            if half[lo : lo + STRIPE].any():
+                yield lo // STRIPE, half[lo : lo + STRIPE]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        half = np.zeros(before[-1], np.int32)
+        for batch in batches:
+            for block in token_blocks(batch.column(0), PUNCTUATION):
+                _, start, end = _passages(block.bounds)
+                passage, column = _known_words(block.codes, start, end, words)
+                row, apart = before[column], 0
+                while (same := passage[apart:] == passage[: len(passage) - apart]).any():
+                    pairs = row[apart:][same] + column[: len(column) - apart][same]
+                    np.add.at(half, pairs, np.ones(len(pairs), half.dtype))
+                    apart += 1
+        for number, part in stripes(half):
+            yield pa.record_batch([pa.array([number]), pa.array([part.tobytes()], pa.binary())], ["stripe", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for number, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                part = np.frombuffer(part.as_buffer(), np.int32)
+                total[number] = total.get(number, 0) + part.astype(np.int64)
+        for number, part in total.items():
+            yield pa.record_batch([pa.array([number]), pa.array([part.astype(np.float32).tobytes()], pa.binary())], ["stripe", "counts"])
+
+    schema = "stripe long, counts binary"
+    found = docs.select("text").mapInArrow(count, schema).repartition("stripe").mapInArrow(add_up, schema).toArrow()
+    half = np.zeros(before[-1], np.float32)
+    for number, part in zip(found["stripe"].to_pylist(), found["counts"]):
+        part = np.frombuffer(part.as_buffer(), np.float32)
+        half[number * STRIPE : number * STRIPE + len(part)] = part
+    out = np.zeros((len(words), len(words)), np.float32)
+    for k in range(len(words)):
+        out[k, : k + 1] = out[: k + 1, k] = half[before[k] : before[k + 1]]
+    return out
+
+
 def _fit_space(items: list[tuple], docs: DataFrame, idf: np.ndarray) -> Space:
-    """Latent space of some items, from their vectors and passages of a bounded sample of documents.
+    """Latent space of some items, from their vectors and those of all passages of the corpus.
 
-    Randomised decomposition: random directions are multiplied by the passage
-    matrix and back a few times, each time summed over the tasks that hold the
-    passages, and made orthogonal. The projection shortens items and can move
-    some away from their passages, so the cosine limit is low.
+    Randomised decomposition: random directions are multiplied by the products
+    of all vectors a few times and made orthogonal. For the passages these
+    products follow from the counts of word pairs, so one pass over the corpus
+    is enough. The projection shortens items and can move some away from their
+    passages, so the cosine limit is low.
     """
     ids, codes, answers = (list(x) for x in zip(*items))
     words = np.unique(np.concatenate(codes))
@@ -202,28 +261,14 @@ def _fit_space(items: list[tuple], docs: DataFrame, idf: np.ndarray) -> Space:
     vectors *= weights
     space = Space(ids, codes, answers, words, weights, np.zeros((0, 0)), np.zeros((0, 0)), np.linalg.norm(vectors, axis=1), item_of_part)
 
+    together = _pair_counts(docs, words)
+    # Items and passages have the same say, however many passages there are.
+    together *= np.sum(vectors**2) / max(np.sum(weights**2 * together.diagonal()), 1e-9)
     basis = np.random.default_rng(11).standard_normal((len(words), min(len(words), len(vectors) + EXTRA_DIRECTIONS)))
     for _ in range(POWER_STEPS):
         basis = np.linalg.qr(basis)[0]
-
-        def product(batches: Iterator[pa.RecordBatch], basis=(weights[:, None] * basis).astype(np.float32)) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(basis.shape)
-            for batch in batches:
-                for block in token_blocks(batch.column(0), PUNCTUATION):
-                    _, start, end = _passages(block.bounds)
-                    for lo in range(0, len(start), 500):
-                        a, b = start[lo : lo + 500], end[lo : lo + 500]
-                        passage, column = _known_words(block.codes[a[0] : b.max()], a - a[0], b - a[0], words)
-                        seen = _gathered(passage, column, len(a), basis)
-                        order = np.argsort(column, kind="stable")
-                        first = np.flatnonzero(np.diff(column[order], prepend=-1))
-                        if len(first):
-                            used = column[order][first]
-                            total[used] += weights[used][:, None] * np.add.reduceat(seen[passage[order]], first, axis=0)
-            yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
-
-        parts = docs.select("text").mapInArrow(product, "total binary").toArrow()["total"]
-        basis = vectors.T @ (vectors @ basis) + sum(np.frombuffer(p.as_buffer()).reshape(basis.shape) for p in parts)
+        passages = weights[:, None] * (together @ (weights[:, None] * basis).astype(np.float32))
+        basis = vectors.T @ (vectors @ basis) + passages
     space.directions = np.linalg.qr(basis)[0].astype(np.float32)
     places = vectors @ space.directions
     space.places = places / np.maximum(np.linalg.norm(places, axis=1, keepdims=True), 1e-9)
@@ -241,9 +286,6 @@ def _spaces(docs: DataFrame, items: DataFrame) -> Iterator[list[Space]]:
     total = docs.count()
     found = word_counts(docs, per_document=True, breaks=PUNCTUATION)
     idf = np.log((total + 1) / (np.minimum(found, total) + 1)) + 0.01
-    share = FIT_DOCUMENTS / max(total, FIT_DOCUMENTS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).select("text")
-    sample = stored(sample.coalesce(FIT_TASKS), "passages").coalesce(FIT_TASKS)
     if "answer" not in items.columns:
         items = items.withColumn("answer", F.regexp_extract("text", r"([^.!?\n]+)[.!?\s]*$", 1))
     items = items.where("text is not null").select("item_id", "text", "answer").distinct()
@@ -253,7 +295,7 @@ def _spaces(docs: DataFrame, items: DataFrame) -> Iterator[list[Space]]:
         mine = _encoded(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == k).orderBy("item_id", "text").collect(), idf)
         parts = np.cumsum([len(_passages(np.array([0, len(codes)]))[0]) for _, codes, _ in mine])
         for _, together in groupby(zip(parts.tolist(), mine), lambda item: (item[0] - 1) // SPACE_PARTS):
-            spaces.append(_fit_space([item for _, item in together], sample, idf))
+            spaces.append(_fit_space([item for _, item in together], docs, idf))
             if len(spaces) == PASS_SPACES:
                 yield spaces
                 spaces = []

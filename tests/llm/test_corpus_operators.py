@@ -253,6 +253,22 @@ def test_the_end_of_a_long_text_shapes_the_space_too(spark):
     assert np.allclose(*spanned, atol=1e-3)
 
 
+def test_passages_of_every_document_shape_the_space(spark):
+    dice = random.Random(15)
+    words = [f"name{k}" for k in range(12)]
+    texts = [" ".join(dice.choices([*words, "pad", "other"], k=dice.randrange(0, 150))) for _ in range(1500)] + [None]
+    codes = np.unique(np.concatenate(list(decontamination._codes(pa.array(words)))))
+    column = {word: int(np.searchsorted(codes, code[0])) for word, code in zip(words, decontamination._codes(pa.array(words)))}
+    expected = np.zeros((len(words), len(words)))
+    for text in filter(None, texts):
+        split = text.split()
+        for at in range(0, max(1, len(split) - 32), 32):
+            here = [column[w] for w in set(split[at : at + 64]) if w in column]
+            expected[np.ix_(here, here)] += 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert np.array_equal(decontamination._pair_counts(docs, codes), expected)
+
+
 def test_urls_follow_the_longest_rule(spark):
     rows = [
         (1, "http://a.example.NET/en/x?q"), (2, "http://a.example.net/fr/"), (3, "https://example.com/de/1"),

@@ -41,6 +41,8 @@ _FILTER_BITS = 1 << 24
 # Members of a list that still meet as pairs; longer lists are compared in blocks of so many shingles.
 SHORT_LIST = 32
 BLOCK_SHINGLES = 1_000_000
+# Documents whose sets a task holds at once.
+BATCH_ROWS = 500
 
 
 def _shingle_sets(column: pa.Array, words: int, rank: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -76,14 +78,15 @@ def _sketches(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> Da
     """doc_id, set size, a 128-bit code of the whole set, and the retained values."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(lo, BATCH_ROWS) for whole in batches for lo in range(0, whole.num_rows, BATCH_ROWS)):
             rows, sizes, one, two, kept = [], [], [], [], []
             for i, values in _shingle_sets(batch.column("text"), words, rank):
                 rows.append(i)
                 sizes.append(len(values))
                 one.append(int(mix(values).sum(dtype=np.uint64)))
                 two.append(int(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
-                kept.append(values[: int(_retained(len(values), percent))].view(np.int64) if len(values) else values.view(np.int64))
+                # A copy, because a view would keep the whole set in memory.
+                kept.append(values[: int(_retained(len(values), percent)) if len(values) else 0].view(np.int64).copy())
             if rows:
                 at = np.concatenate([[0], np.cumsum([len(k) for k in kept])]).astype(np.int32)
                 yield pa.record_batch(
@@ -144,8 +147,8 @@ def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(keep, batches):
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
+            for lo in range(0, batch.num_rows, BATCH_ROWS):
+                part = batch.slice(lo, BATCH_ROWS)
                 rows = [v.view(np.int64) for _, v in _shingle_sets(part.column("text"), words, rank)]
                 yield pa.record_batch([part.column("id"), pa.array(rows, pa.list_(pa.int64()))], ["id", "shingles"])
 

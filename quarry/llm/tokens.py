@@ -16,8 +16,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
-_SEGMENT = 1 << 20
+BLOCK_BYTES = 1 << 18
+_SEGMENT = 1 << 16
 
 # Words are runs of anything but a space or the control characters 9 to 13.
 WHITE_SPACE = np.zeros(256, bool)

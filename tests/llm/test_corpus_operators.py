@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,18 @@ def test_tokens_equal_a_regular_expression(texts, block_bytes):
     assert found == [WORD.findall(t or "") for t in texts]
 
 
+def test_splitting_a_long_column_needs_little_memory():
+    column = pa.array(["some words of a text " * 100] * 2000)
+    tracemalloc.start()
+    try:
+        for _ in token_blocks(column):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 16 << 20
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 51)], "src long, dst long")
     got = dict(components(edges).collect())

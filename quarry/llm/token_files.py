@@ -12,7 +12,10 @@ lets Spark write them from many tasks to any store and commit them as a whole.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
@@ -87,6 +90,13 @@ def unpack(words: np.ndarray, blocks: np.ndarray, escapes: np.ndarray, n: int) -
     return out
 
 
+# Steps of tokenizers that ignore case and read a run of letters apart from what follows it.
+FOLDING = ["NFC", "Replace", "Lowercase"]
+SPLITTING = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Western letters and the ASCII punctuation after them; an apostrophe can belong to the next letters.
+LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+
+
 @dataclass
 class WordCache:
     """Encodes texts word by word, asking the tokenizer only for words it has not seen lately.
@@ -95,37 +105,78 @@ class WordCache:
     drops white space and never joins words across it. Texts with a special
     token's string, or with control characters that only Python takes for white
     space, are encoded at once.
+
+    ``encode_letters`` is for tokenizers that also ignore case and split words
+    after their letters. It encodes lower-case letters, which many words share.
     """
 
     encode: Callable[[list[str]], list[list[int]]]
+    encode_letters: Callable[[list[str]], list[list[int]]] | None = None
     limit: int = 400_000
     known: dict[str, bytes] = field(default_factory=dict)
+    letters: dict[str, bytes] = field(default_factory=dict)
+    marks: dict[str, bytes] = field(default_factory=lambda: {"": b""})
 
     def ids(self, text: str) -> np.ndarray:
         if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return np.array(self.encode([text])[0], np.uint32)
         words = text.split()
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
-            new = list(set(words))
+            new = set(words)
+        if self.encode_letters:
+            split = {word: (m[1].lower(), m[2]) for word in new if (m := LETTERS.fullmatch(word))}
+            if len(self.letters) + len(split) > self.limit:
+                self.letters.clear()
+            self._learn(self.letters, {a for a, _ in split.values()}, self.encode_letters)
+            self._learn(self.marks, {b for _, b in split.values()}, self.encode)
+            self.known.update((word, self.letters[a] + self.marks[b]) for word, (a, b) in split.items())
+        self._learn(self.known, new, self.encode)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+
+    @staticmethod
+    def _learn(known: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[list[int]]]) -> None:
+        new = list(words.difference(known))
         for lo in range(0, len(new), 10_000):
             part = new[lo : lo + 10_000]
-            self.known.update(zip(part, (np.array(x, np.uint32).tobytes() for x in self.encode(part))))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
+            known.update(zip(part, (array("I", x).tobytes() for x in encode(part))))
 
 
 _caches: dict[int, WordCache] = {}
 
 
+def _reads_letters_apart(tokenizer_json: str) -> bool:
+    """Whether the tokenizer has exactly the steps for which letters can be encoded by themselves."""
+    steps = json.loads(tokenizer_json)
+    folding = (steps["normalizer"] or {}).get("normalizers", [])
+    splitting = (steps["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return (
+        [step["type"] for step in folding] == FOLDING
+        and folding[1]["pattern"] == {"Regex": r"\s+"}
+        and [step["type"] for step in splitting] == ["Split", "ByteLevel"]
+        and (splitting[0]["pattern"], splitting[0]["behavior"], splitting[0]["invert"]) == ({"Regex": SPLITTING}, "Removed", True)
+        and not splitting[1]["add_prefix_space"]
+        and not splitting[1]["use_regex"]
+        and all(token["special"] and token["content"].startswith("<|") for token in steps["added_tokens"])
+    )
+
+
 def _cache(tokenizer_json: str) -> WordCache:
     """One cache per Python worker, which serves many tasks."""
     key = hash(tokenizer_json)
     if key not in _caches:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        def encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+            return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        _caches[key] = WordCache(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        tokenizer, letters = Tokenizer.from_str(tokenizer_json), None
+        if _reads_letters_apart(tokenizer_json):
+            # Nothing is left to fold or split in lower-case letters.
+            letters = Tokenizer(tokenizer.model)
+            letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        _caches[key] = WordCache(encoder(tokenizer), letters and encoder(letters))
     return _caches[key]
 
 

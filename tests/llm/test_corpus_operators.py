@@ -187,6 +187,21 @@ def test_token_files_equal_the_tokenizer(spark, docs, texts, scratch):
         start += len(want)
 
 
+def test_words_that_share_their_letters_are_encoded_once():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as opened:
+        cache = token_files._cache(opened.read())
+    asked, encode = [], cache.encode_letters
+    cache.encode_letters = lambda words: asked.extend(words) or encode(words)
+    text = "Wobblish wobblish, WOBBLISH?! (wobblish) wobblish's 'twobblish wobblish2 Été été; e\u0301te\u0301 İx ΣΑΣ, wobblish_a ½x don't. ..."
+    assert cache.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    cache.encode_letters = encode
+    assert sorted(asked) == ["wobblish", "été"]
+
+
 def test_later_copies_of_a_passage_go(spark):
     dice = random.Random(8)
     passage = " ".join(made_up_text(dice, 9).replace(".", "") + "." for _ in range(7))

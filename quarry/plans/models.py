@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import count_where
 from quarry.operators import case_flags
+from quarry.operators.nested_trees import NestedBoosting, NestedForest
 from quarry.session import checkpoint_root
 from quarry.sources import read_table, write_parquet
 
@@ -288,7 +289,7 @@ def credit_scoring(
         borrowers, "client_id", features or CREDIT_FEATURES, ["sex"], CREDIT_LABEL, 5
     )
     train = prepared.where(F.col("split") == "train").cache()
-    rf = RandomForestClassifier(numTrees=20, impurity="gini", seed=seed)
+    rf = NestedForest(numTrees=20, impurity="gini", seed=seed)
     tvs = TrainValidationSplit(
         estimator=rf,
         estimatorParamMaps=_grid(rf, grid),
@@ -388,7 +389,7 @@ def driver_risk(
         drivers, "driver_id", features, categorical, DRIVER_LABEL, 5
     )
     train = prepared.where(F.col("split") == "train").cache()
-    gbt = GBTClassifier(stepSize=0.1, lossType="logistic", seed=seed)
+    gbt = NestedBoosting(stepSize=0.1, lossType="logistic", seed=seed)
     tvs = TrainValidationSplit(
         estimator=gbt,
         estimatorParamMaps=_grid(gbt, grid),
@@ -463,9 +464,9 @@ def train_classifier(
     prep = Pipeline(stages=feature_stages(train, features, categorical)).fit(train)
     rows = prep.transform(train).select("features", F.col(label).cast("double").alias("label")).cache()
     if task == "driver":
-        classifier = GBTClassifier(stepSize=0.1, lossType="logistic", seed=seed)
+        classifier = NestedBoosting(stepSize=0.1, lossType="logistic", seed=seed)
     else:
-        classifier = RandomForestClassifier(numTrees=20, impurity="gini", seed=seed)
+        classifier = NestedForest(numTrees=20, impurity="gini", seed=seed)
     try:
         if metric:
             tuned = TrainValidationSplit(

@@ -7,9 +7,11 @@ import collections
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from quarry.operators.nested_trees import NestedBoosting, NestedForest
 from quarry.plans import models as m
 from quarry.sources import read_table
 
@@ -207,3 +209,30 @@ def test_training_and_scoring_share_only_the_saved_model(spark, sf001, scratch,
     for r in found.collect():
         by_id.setdefault(r.id, []).append(r.prediction)
     assert sum(map(len, by_id.values())) == 100 and {len(set(v)) for v in by_id.values()} == {1}
+
+
+@pytest.mark.parametrize(
+    "nested, separate, settings, grid, fits",
+    [
+        (NestedForest, RandomForestClassifier, {"numTrees": 20}, {"maxDepth": [1, 2, 3, 5], "minInfoGain": [0.0, 0.02]}, 2),
+        (NestedBoosting, GBTClassifier, {"stepSize": 0.1}, {"maxDepth": [3], "maxIter": [2, 7, 9]}, 1),
+    ],
+)
+def test_nested_candidates_share_a_fit_and_predict_as_separate_ones(spark, sf001, monkeypatch, nested, separate, settings, grid, fits):
+    _, rows = m.prepare_features(
+        read_table(spark, sf001, "drivers"), "driver_id", m.DRIVER_FEATURES, ["sex", "car_class"], m.DRIVER_LABEL, 5
+    )
+    rows, fitted = rows.cache(), []
+    fit = nested._fit
+    monkeypatch.setattr(nested, "_fit", lambda self, data: fitted.append(1) or fit(self, data))
+    estimator, plain = nested(seed=7, **settings), separate(seed=7, **settings)
+    maps = m._grid(estimator, grid)
+    found = dict(estimator.fitMultiple(rows, maps))
+    assert len(fitted) == fits and sorted(found) == list(range(len(maps)))
+    totals = set()
+    for i, params in enumerate(m._grid(plain, grid)):
+        expected = plain.fit(rows, params).transform(rows).select("driver_id", F.col("prediction").alias("expected"))
+        both = found[i].transform(rows, maps[i]).join(expected, "driver_id")
+        assert both.where("prediction is distinct from expected").count() == 0
+        totals.add(both.agg(F.sum("prediction")).first()[0])
+    assert len(totals) > 2

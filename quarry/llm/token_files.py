@@ -17,7 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -47,11 +47,19 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     value[large] = np.arange(len(large), dtype=np.uint64)
     place = np.arange(n)
     left = np.minimum((place // BLOCK + 1) * BLOCK, n) - place
-    selector = np.zeros(n, np.int64)
+    # One row per block, with zeros behind its end, which fit any width.
+    padded = np.zeros(-(-n // BLOCK) * BLOCK, np.uint64)
+    padded[:n] = ids
+    rows = np.pad(padded.reshape(-1, BLOCK), ((0, 0), (0, COUNTS.max())))
+    selector = np.zeros((len(rows), BLOCK), np.uint8)
     for s in range(14, 0, -1):
-        wide = ids >> np.uint64(WIDTHS[s]) != 0
-        next_wide = np.minimum.accumulate(np.where(wide, place, n)[::-1])[::-1]
-        selector[next_wide - place >= np.minimum(COUNTS[s], left)] = s
+        fits, length = rows < np.uint64(1 << int(WIDTHS[s])), 1
+        while length < COUNTS[s]:
+            # From runs of one length to runs of up to twice that.
+            step = min(length, COUNTS[s] - length)
+            fits, length = fits[:, :-step] & fits[:, step:], length + step
+        selector[fits[:, :BLOCK]] = s
+    selector = selector.reshape(-1)[:n]
     taken = np.minimum(COUNTS[selector], left)
     # All blocks step through their words together.
     at = np.arange(0, n, BLOCK)
@@ -97,6 +105,21 @@ SPLITTING = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+class Lookup(dict[str, bytes]):
+    """Values that are made when they are first asked for. Beyond ``limit`` all are forgotten."""
+
+    def __init__(self, make: Callable[[str], bytes], limit: int) -> None:
+        super().__init__()
+        self.make, self.limit = make, limit
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.make(key)
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = value
+        return value
+
+
 @dataclass
 class WordCache:
     """Encodes texts word by word, asking the tokenizer only for words it has not seen lately.
@@ -113,34 +136,27 @@ class WordCache:
     encode: Callable[[list[str]], list[list[int]]]
     encode_letters: Callable[[list[str]], list[list[int]]] | None = None
     limit: int = 400_000
-    known: dict[str, bytes] = field(default_factory=dict)
-    letters: dict[str, bytes] = field(default_factory=dict)
-    marks: dict[str, bytes] = field(default_factory=lambda: {"": b""})
+
+    def __post_init__(self) -> None:
+        # Letters cost most to encode, so most of the room is theirs.
+        self.known = Lookup(self._word, self.limit * 3 // 4)
+        self.letters = Lookup(lambda letters: array("I", self.encode_letters([letters])[0]).tobytes(), self.limit * 5 // 4)
+        self.marks = Lookup(lambda marks: self._whole(marks) if marks else b"", self.limit)
 
     def ids(self, text: str) -> np.ndarray:
         if "<|" in text or any(c in text for c in "\x1c\x1d\x1e\x1f"):
             return np.array(self.encode([text])[0], np.uint32)
-        words = text.split()
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > self.limit:
-            self.known.clear()
-            new = set(words)
-        if self.encode_letters:
-            split = {word: (m[1].lower(), m[2]) for word in new if (m := LETTERS.fullmatch(word))}
-            if len(self.letters) + len(split) > self.limit:
-                self.letters.clear()
-            self._learn(self.letters, {a for a, _ in split.values()}, self.encode_letters)
-            self._learn(self.marks, {b for _, b in split.values()}, self.encode)
-            self.known.update((word, self.letters[a] + self.marks[b]) for word, (a, b) in split.items())
-        self._learn(self.known, new, self.encode)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32)
-
-    @staticmethod
-    def _learn(known: dict[str, bytes], words: set[str], encode: Callable[[list[str]], list[list[int]]]) -> None:
-        new = list(words.difference(known))
-        for lo in range(0, len(new), 10_000):
-            part = new[lo : lo + 10_000]
-            known.update(zip(part, (array("I", x).tobytes() for x in encode(part))))
+        if self.encode_letters and text.isascii():
+            text = text.lower()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split())), np.uint32)
+
+    def _word(self, word: str) -> bytes:
+        if self.encode_letters and (split := LETTERS.fullmatch(word)):
+            return self.letters[split[1].lower()] + self.marks[split[2]]
+        return self._whole(word)
+
+    def _whole(self, word: str) -> bytes:
+        return array("I", self.encode([word])[0]).tobytes()
 
 
 _caches: dict[int, WordCache] = {}
@@ -168,15 +184,17 @@ def _cache(tokenizer_json: str) -> WordCache:
     if key not in _caches:
         from tokenizers import Tokenizer, pre_tokenizers
 
-        def encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-            return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenize, to_bytes = tokenizer.model.tokenize, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+        def encode(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        def encode_letters(words: list[str]) -> list[list[int]]:
+            # Nothing is left to fold or split in lower-case letters, and ASCII letters stand for their bytes.
+            return [[x.id for x in tokenize(w if w.isascii() else to_bytes.pre_tokenize_str(w)[0][0])] for w in words]
 
-        tokenizer, letters = Tokenizer.from_str(tokenizer_json), None
-        if _reads_letters_apart(tokenizer_json):
-            # Nothing is left to fold or split in lower-case letters.
-            letters = Tokenizer(tokenizer.model)
-            letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        _caches[key] = WordCache(encoder(tokenizer), letters and encoder(letters))
+        _caches[key] = WordCache(encode, encode_letters if _reads_letters_apart(tokenizer_json) else None)
     return _caches[key]
 
 

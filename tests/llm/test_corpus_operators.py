@@ -202,6 +202,20 @@ def test_words_that_share_their_letters_are_encoded_once():
     assert sorted(asked) == ["wobblish", "été"]
 
 
+def test_words_are_kept_once_in_any_case_and_forgotten_in_time():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as opened:
+        whole = token_files._cache(opened.read())
+    cache = token_files.WordCache(whole.encode, whole.encode_letters, limit=8)
+    assert len(cache.ids("Wobblish wobblish WOBBLISH")) and list(cache.known) == ["wobblish"]
+    text = " ".join(f"{made_up_text(random.Random(k), 5)} x{k}" for k in range(20))
+    assert cache.ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(cache.known) <= 8
+
+
 def test_later_copies_of_a_passage_go(spark):
     dice = random.Random(8)
     passage = " ".join(made_up_text(dice, 9).replace(".", "") + "." for _ in range(7))

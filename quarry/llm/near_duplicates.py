@@ -8,17 +8,20 @@ must have one in common. The steps are
 1. documents with equal sets become one class, represented by the smallest id;
 2. inverted lists of the retained values bring possible partners together;
 3. the size of the overlap between two sketches bounds the Jaccard similarity
-   of the whole sets, which drops nearly all chance meetings;
-4. the rest is decided on the whole sets, and links become components.
+   of the whole sets, which drops most chance meetings;
+4. a few bits for each shingle of a set bound how much two whole sets differ,
+   which drops nearly all others;
+5. the rest is decided on the whole sets, and links become components.
 
 Shingles of rare words come first in the order, so phrases that much of the
 corpus shares stay out of the sketches and lists stay short. Only the list of
 a large group of near copies is long. Every list first compares its members
 with two central ones, which links nearly all copies of a group. What is then
 still apart meets again: in short lists as pairs, in long ones as blocks of
-whole sets, of which one task holds few enough to count all overlaps in memory
-and returns links only. So no pairs of a large group are ever written, and no
-link between components is lost.
+sets, of which one task holds few enough to compare all in memory. Blocks of
+the bits tell which sets may have a partner; blocks of the whole sets of those
+return links only. So no pairs of a large group are ever written, and no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -74,16 +77,42 @@ def _retained(size, percent: int, ceil=np.ceil):
     return size - ceil(percent * size / 100) + 1
 
 
+def _odd_buckets(mixed: np.ndarray) -> bytes:
+    """One bit for each of some buckets: whether an odd number of these scrambled values falls into it.
+
+    There are two to four buckets a value, at least 64, and always a power of two.
+    """
+    buckets = 1 << max(6, len(mixed).bit_length() + 1)
+    counts = np.bincount((mixed & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def _folded(odd: bytes, size: int) -> np.ndarray:
+    """The same bits for fewer buckets, ``size`` bytes of them."""
+    return np.bitwise_xor.reduce(np.frombuffer(odd, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def _may_be_near(one: np.ndarray, two: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these bits, and ``sizes`` values together, can be similar enough.
+
+    A value of both sets changes a bucket twice, so at least as many values are
+    in one set alone as there are buckets with different bits.
+    """
+    return (100 + percent) * np.bitwise_count(one ^ two).sum(axis=-1, dtype=np.int64) <= (100 - percent) * sizes
+
+
 def _sketches(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
-    """doc_id, set size, a 128-bit code of the whole set, and the retained values."""
+    """doc_id, set size, a 128-bit code of the whole set, the retained values, and the bits of odd buckets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole.slice(lo, BATCH_ROWS) for whole in batches for lo in range(0, whole.num_rows, BATCH_ROWS)):
-            rows, sizes, one, two, kept = [], [], [], [], []
+            rows, sizes, one, two, kept, odd = [], [], [], [], [], []
             for i, values in _shingle_sets(batch.column("text"), words, rank):
                 rows.append(i)
                 sizes.append(len(values))
-                one.append(int(mix(values).sum(dtype=np.uint64)))
+                mixed = mix(values)
+                odd.append(_odd_buckets(mixed))
+                one.append(int(mixed.sum(dtype=np.uint64)))
                 two.append(int(mix(values ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64)))
                 # A copy, because a view would keep the whole set in memory.
                 kept.append(values[: int(_retained(len(values), percent)) if len(values) else 0].view(np.int64).copy())
@@ -96,13 +125,14 @@ def _sketches(docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> Da
                         pa.array(np.array(one, np.uint64).view(np.int64)),
                         pa.array(np.array(two, np.uint64).view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(kept))),
+                        pa.array(odd, pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "code_1", "code_2", "sketch"],
+                    ["doc_id", "n_shingles", "code_1", "code_2", "sketch", "odd"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, n_shingles long, code_1 long, code_2 long, sketch array<long>"
+        run, f"doc_id {kind}, n_shingles long, code_1 long, code_2 long, sketch array<long>, odd binary"
     )
 
 
@@ -117,8 +147,8 @@ def _may_reach(shared: Column, a: Column, b: Column, percent: int) -> Column:
     return (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (shared + beyond >= needed)
 
 
-def _texts_of(ids: DataFrame, docs: DataFrame) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
-    """``id``, ``text`` and ``bit`` of all documents, and a filter that keeps those in ``ids``.
+def _rows_of(ids: DataFrame, docs: DataFrame, *columns: str) -> tuple[DataFrame, Callable[[pa.RecordBatch], pa.RecordBatch]]:
+    """``id``, ``columns`` and ``bit`` of all documents, and a filter that keeps those in ``ids``.
 
     The filter is a bit field of fixed size; what it lets through by chance
     drops out when the caller joins the ids.
@@ -137,13 +167,40 @@ def _texts_of(ids: DataFrame, docs: DataFrame) -> tuple[DataFrame, Callable[[pa.
         bits = batch.column("bit").to_numpy()
         return batch.filter(pa.array(needed[bits >> 5] >> (bits & 31) & 1 == 1))
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text")
-    return texts.withColumn("bit", bit), keep
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").alias("id"), *columns)
+    return rows.withColumn("bit", bit), keep
+
+
+def _needed(ids: DataFrame, docs: DataFrame, *columns: str) -> DataFrame:
+    """``id`` and ``columns`` of at least the documents in ``ids``, and of few others."""
+    rows, keep = _rows_of(ids, docs, *columns)
+    names = ["id", *columns]
+    return rows.mapInArrow(lambda batches: (keep(b).select(names) for b in batches), rows.select(names).schema)
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (src, dst) but those whose bits show that the whole sets differ too much."""
+    bits = _needed(pairs.select(F.explode(F.array("src", "dst")).alias("id")), sketches, "n_shingles", "odd")
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(batch.column("one").to_pylist(), batch.column("two").to_pylist(), batch.column("sizes").to_pylist())
+            rooms = ((a, b, n, min(len(a), len(b))) for a, b, n in both)
+            passed = [bool(_may_be_near(_folded(a, k), _folded(b, k), n, percent)) for a, b, n, k in rooms]
+            yield batch.select(["src", "dst"]).filter(pa.array(passed, pa.bool_()))
+
+    return (
+        pairs.join(bits.toDF("dst", "a", "one"), "dst")
+        .join(bits.toDF("src", "b", "two"), "src")
+        .select("src", "dst", "one", "two", (F.col("a") + F.col("b")).alias("sizes"))
+        .mapInArrow(near, pairs.select("src", "dst").schema)
+        .distinct()
+    )
 
 
 def _whole_sets(ids: DataFrame, docs: DataFrame, words: int, rank: np.ndarray) -> DataFrame:
     """``id`` and ``shingles`` of at least the documents in ``ids``."""
-    texts, keep = _texts_of(ids, docs)
+    texts, keep = _rows_of(ids, docs, "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(keep, batches):
@@ -198,8 +255,9 @@ def _first_pairs(members: DataFrame) -> DataFrame:
     first = F.min(F.struct(changed, "id", "size"))
     second = F.min(F.struct(F.round(changed, 2), F.xxhash64("id"), "id", "size"))
     hubs = F.array_distinct(F.array(F.struct("first.id", "first.size"), F.struct("second.id", "second.size")))
-    lists = members.groupBy("value").agg(first.alias("first"), second.alias("second")).select("value", hubs.alias("hubs"))
-    members = members.join(lists, "value")
+    in_list = Window.partitionBy("value")
+    members = members.select("id", "size", first.over(in_list).alias("first"), second.over(in_list).alias("second"))
+    members = members.select("id", "size", hubs.alias("hubs"))
     hub, me = F.col("hub"), F.col("id")
     is_hub = F.exists("hubs", lambda h: h["id"] == F.col("id"))
     return (
@@ -221,13 +279,14 @@ def _apart(members: DataFrame, linked: DataFrame) -> DataFrame:
     labelled = members.join(linked.withColumnRenamed("node", "id"), "id", "left").select(
         "value", "id", "size", "free", F.coalesce("component", "id").alias("label")
     )
-    lists = (
-        labelled.groupBy("value")
-        .agg(F.min("label").alias("main"), F.max("label").alias("last"), F.count("*").alias("length"))
-        .where("main <> last")
-        .drop("last")
+    in_list = Window.partitionBy("value")
+    lists = labelled.select(
+        "*",
+        F.min("label").over(in_list).alias("main"),
+        F.max("label").over(in_list).alias("last"),
+        F.count("*").over(in_list).alias("length"),
     )
-    return stored(labelled.join(lists, "value"), "apart")
+    return stored(lists.where("main <> last").drop("last"), "apart")
 
 
 def _short_list_pairs(apart: DataFrame, percent: int) -> DataFrame:
@@ -292,24 +351,12 @@ def _with_partners(members: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int, rank: np.ndarray) -> DataFrame:
-    """Links (src, dst) between members of different components that meet in long lists.
+def _in_cells(group: DataFrame) -> DataFrame:
+    """The members of bands, each in all cells where it is compared.
 
-    Lists with the same main component are one group, in which only sets of
-    like size can be similar. So a group falls into bands whose sizes double,
-    and a set is also in the band of the smallest partner it can have. Members
-    outside the main component are asked against all others of a band, a block
-    of the ones with a block of the others at a time.
+    Members outside the main component are asked against all others of a band,
+    a block of the ones with a block of the others at a time.
     """
-    members = (
-        _with_partners(apart.where(F.col("length") > SHORT_LIST), percent)
-        .groupBy("main", "id", "size", "label")
-        .agg(F.max(F.col("label") != F.col("main")).alias("asks"))
-    )
-    members = stored(members, "groups")
-    band = lambda size: F.floor(F.log2(size))
-    bands = F.sequence(band(F.ceil(percent * F.col("size") / 100)), band(F.col("size")))
-    group = members.withColumn("band", F.explode(bands))
     blocks = group.groupBy("main", "band").agg(
         F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"),
         F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK_SHINGLES).alias("asking_blocks"),
@@ -322,23 +369,69 @@ def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int
     cell = lambda block, column: F.struct(block.alias("block"), column.alias("column"))
     across = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1), lambda k: cell(F.col("my_block"), k))
     down = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: cell(k, F.col("my_column")))
-    placed = (
+    return (
         group.join(blocks, ["main", "band"])
         .withColumn("my_block", F.pmod(F.xxhash64("id"), "blocks"))
         .withColumn("my_column", F.when(F.col("asks"), F.pmod(F.xxhash64("id", F.lit(1)), "asking_blocks")))
         .withColumn("cells", F.when(F.col("asks"), F.array_union(across, down)).otherwise(across))
         .select("main", "band", "id", "label", "my_block", "my_column", "cells")
     )
-    texts, keep = _texts_of(placed.select("id"), docs)
-    kind = texts.schema["id"].dataType.simpleString()
-    needed = texts.mapInArrow(lambda batches: (keep(b).select(["id", "text"]) for b in batches), f"id {kind}, text string")
+
+
+def _by_cell(placed: DataFrame, docs: DataFrame, *columns: str):
+    """The members of each cell with these columns of their documents."""
+    rows = placed.join(_needed(placed.select("id"), docs, *columns), "id")
+    kept = ["main", "band", "id", "label", *columns, "my_block", "my_column"]
+    return rows.select(*kept, F.explode("cells").alias("cell")).select(*kept, "cell.*").groupBy("main", "band", "block", "column")
+
+
+def _others_and_asking(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the members of a cell's row and of those that ask in its column."""
+    others = pc.equal(cell["my_block"], cell["block"])
+    asking = pc.fill_null(pc.equal(cell["my_column"], cell["column"]), False)
+    return np.flatnonzero(others.to_numpy()), np.flatnonzero(asking.to_numpy())
+
+
+def _long_list_links(
+    apart: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, percent: int, rank: np.ndarray
+) -> DataFrame:
+    """Links (src, dst) between members of different components that meet in long lists.
+
+    Lists with the same main component are one group, in which only sets of
+    like size can be similar. So a group falls into bands whose sizes double,
+    and a set is also in the band of the smallest partner it can have. In each
+    band the bits of all members are compared first, then the whole sets of
+    those that may have a partner.
+    """
+    members = (
+        _with_partners(apart.where(F.col("length") > SHORT_LIST), percent)
+        .groupBy("main", "id", "size", "label")
+        .agg(F.max(F.col("label") != F.col("main")).alias("asks"))
+    )
+    band = lambda size: F.floor(F.log2(size))
+    bands = F.sequence(band(F.ceil(percent * F.col("size") / 100)), band(F.col("size")))
+    group = stored(members.withColumn("band", F.explode(bands)), "groups")
+    kind = group.schema["id"].dataType.simpleString()
+
+    def may_link(table: pa.Table) -> pa.Table:
+        labels, sizes = table["label"].to_pandas().to_numpy(), table["n_shingles"].to_numpy()
+        others, asking = _others_and_asking(table)
+        odd = table["odd"].to_pylist()
+        room = min(map(len, odd))
+        bits = np.stack([_folded(o, room) for o in odd])
+        found = np.zeros(len(odd), bool)
+        other_bits, other_sizes, other_labels = bits[others], sizes[others], labels[others]
+        for i in asking:
+            near = _may_be_near(other_bits, bits[i], other_sizes + sizes[i], percent) & (other_labels != labels[i])
+            found[others[near]] = True
+            found[i] |= near.any()
+        return table.select(["main", "band", "id"]).filter(pa.array(found))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         ids, labels = table["id"], table["label"].to_pandas().to_numpy()
         sets = [v for _, v in _shingle_sets(table["text"].combine_chunks(), words, rank)]
-        others = np.flatnonzero(pc.equal(table["my_block"], table["block"]).to_numpy())
-        asking = np.flatnonzero(pc.fill_null(pc.equal(table["my_column"], table["column"]), False).to_numpy())
+        others, asking = _others_and_asking(table)
         src, dst = [], []
         if len(others) and len(asking):
             sizes = np.array([len(sets[i]) for i in others])
@@ -358,14 +451,12 @@ def _long_list_links(apart: DataFrame, docs: DataFrame, words: int, percent: int
             dst += near.tolist()
         return pa.table({"src": ids.take(pa.array(src, pa.int64())), "dst": ids.take(pa.array(dst, pa.int64()))})
 
-    # Texts take a third of the room of their shingles, so tasks make the sets anew.
-    return (
-        placed.join(needed, "id")
-        .select("main", "band", "id", "label", "text", "my_block", "my_column", F.explode("cells").alias("cell"))
-        .select("main", "band", "id", "label", "text", "my_block", "my_column", "cell.*")
-        .groupBy("main", "band", "block", "column")
-        .applyInArrow(compare, f"src {kind}, dst {kind}")
+    possible = _by_cell(_in_cells(group), sketches, "n_shingles", "odd").applyInArrow(
+        may_link, group.select("main", "band", "id").schema
     )
+    group = stored(group.join(possible.distinct(), ["main", "band", "id"], "left_semi"), "near-groups")
+    # Texts take a third of the room of their shingles, so tasks make the sets anew.
+    return _by_cell(_in_cells(group), docs, "text").applyInArrow(compare, f"src {kind}, dst {kind}")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -396,12 +487,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     def links(pairs: DataFrame) -> DataFrame:
         likely = pairs.where(_may_reach(F.col("shared"), F.col("a"), F.col("b"), percent)).select("src", "dst")
-        return _confirmed(stored(likely, "pairs"), docs, shingle_words, percent, rank)
+        possible = _possible(stored(likely, "likely-pairs"), sketches, percent)
+        return _confirmed(stored(possible, "pairs"), docs, shingle_words, percent, rank)
 
     first = components(links(_first_pairs(members)))
     apart = _apart(members, first)
     short = links(_short_list_pairs(apart, percent))
-    long = _long_list_links(apart, docs, shingle_words, percent, rank)
+    long = _long_list_links(apart, docs, sketches, shingle_words, percent, rank)
     found = components(first.toDF("src", "dst").unionAll(short).unionAll(long))
     return (
         sketches.select("doc_id", *whole)

@@ -108,6 +108,25 @@ def test_near_duplicates_equal_all_pairs(docs, texts, monkeypatch, size, short_l
     assert got == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_whole_texts_are_compared_only_where_the_bits_allow_it(spark, monkeypatch):
+    dice = random.Random(8)
+    # Made-up texts: two share all their rare words, but not the order of the many common ones.
+    rare, common = [f"rare{i}" for i in range(100)], [f"word{i}" for i in range(50)]
+    mixed = lambda: " ".join(rare + dice.choices(common, k=200))
+    one = mixed()
+    rows = [(1, one), (2, mixed()), (3, one + " more")]
+    compared, confirmed = set(), near_duplicates._confirmed
+
+    def watched(pairs, *rest):
+        compared.update(map(tuple, pairs.collect()))
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", watched)
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {1: 1, 2: 2, 3: 1}
+    assert compared == {(3, 1)}
+
+
 def test_lists_keep_only_sets_of_similar_size(spark):
     rows = [(1, 1, 100), (1, 2, 70), (1, 3, 10), (2, 4, 50), (2, 5, 40), (2, 6, 500), (2, 7, 30), (3, 8, 10)]
     inverted = spark.createDataFrame(rows, "value long, id long, size long")
